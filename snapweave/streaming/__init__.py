@@ -1,0 +1,8 @@
+"""Incremental runs.
+
+The publishing jobs build a full snapshot each run and replace the last one, so
+they are batch jobs. A team that lands exports continuously can still schedule
+them from a Structured Streaming query: ``foreachBatch`` over the landing folder
+calling ``snapweave.plans.publish.publish_snapshots`` rebuilds the snapshot
+whenever a new set of exports arrives. No operator here keeps streaming state.
+"""
