@@ -13,16 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of pivot categories a job accepts. Categories are grade codes;
-# a runaway count means the wrong column was pivoted, and every category becomes
-# a column of the plan.
+# Largest number of measure labels a pivot accepts. Categories are grade codes;
+# a runaway count means the wrong column was pivoted, and the label list is
+# carried by every output row.
 MAX_CATEGORIES = 10_000
 
 
-class TooManyCategoriesError(ValueError):
-    """A pivot found more categories than ``MAX_CATEGORIES``."""
-
-
 def usable_rows(df: DataFrame, *names: str) -> DataFrame:
     """Rows whose ``names`` are all non-null: a fact row needs a key and a category."""
     cond = F.lit(True)
@@ -31,17 +27,6 @@ def usable_rows(df: DataFrame, *names: str) -> DataFrame:
     return df.where(cond)
 
 
-def discover_categories(df: DataFrame, category: str, cap: int = MAX_CATEGORIES) -> list:
-    """Distinct non-null values of ``category``, sorted; a small bounded job.
-
-    Only distinct values reach the driver, at most ``cap + 1`` of them.
-    """
-    rows = df.where(F.col(category).isNotNull()).select(category).distinct().limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise TooManyCategoriesError(f"more than {cap} distinct values in {category}")
-    return sorted(r[0] for r in rows)
-
-
 def label(prefix: str, category) -> str:
     """Measure label: prefix followed by the category in decimal digits."""
     return f"{prefix}{category}"
@@ -57,11 +42,78 @@ def cell_sum(value: str, condition: Column) -> Column:
     return F.sum(F.when(condition, F.coalesce(F.col(value), F.lit(0).cast("bigint"))))
 
 
-def measures_map(labels: Sequence[str], cols: Sequence[Column]) -> Column:
-    """A ``MAP<STRING, BIGINT>`` with every label, in the given order."""
-    if not labels:
-        return F.create_map().cast("map<string,bigint>")
-    return F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), F.array(*cols))
+def tagged_facts(sources: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """``(cod, src, grade, v)``: usable rows of several fact tables, tagged 0, 1, ...
+
+    Each source is ``(df, key, category, value)``; rows with a null key or
+    category are dropped.
+    """
+    parts = []
+    for i, (df, key, category, value) in enumerate(sources):
+        parts.append(
+            usable_rows(df, key, category).select(
+                F.col(key).cast("bigint").alias("cod"),
+                F.lit(i).alias("src"),
+                F.col(category).cast("int").alias("grade"),
+                F.col(value).cast("bigint").alias("v"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
+                 cap: int = MAX_CATEGORIES) -> DataFrame:
+    """``(cod, measures)`` from tagged facts: one measure per source and category.
+
+    Cells are summed per key, source and category (map-side partial sums, then
+    one shuffle of at most one row per cell and map task), and folded per key
+    into a map. The label set is the distinct (source, category) pairs of the
+    same cell aggregate, attached as a scalar subquery, so the facts are scanned
+    once and no category list is needed up front. Every key gets every label,
+    NULL where it has no row of that label. With ``keep_src``, only keys with a
+    row in that source are kept.
+    """
+    prefix = F.array(*[F.lit(p) for p in prefixes])
+
+    def label_of(src: Column, grade: Column) -> Column:
+        return F.concat(F.element_at(prefix, src + 1), grade.cast("string"))
+
+    cells = facts.groupBy("cod", "src", "grade").agg(
+        F.sum(F.coalesce(F.col("v"), F.lit(0).cast("bigint"))).alias("s")
+    )
+    per_key = cells.groupBy("cod").agg(
+        F.collect_list(F.struct("src", "grade", "s")).alias("cells"),
+        F.max(F.col("src") == F.lit(keep_src if keep_src is not None else 0)).alias("_kept"),
+    )
+    # The label set comes from the per-key rows themselves, so its subquery
+    # shares the cell and key shuffles with the main plan instead of scanning
+    # the facts again.
+    pairs = F.sort_array(F.collect_list(F.struct("src", "grade")))
+    labels = (
+        per_key.select(F.explode("cells").alias("c"))
+        .select(F.col("c.src").alias("src"), F.col("c.grade").alias("grade"))
+        .distinct()
+        .agg(pairs.alias("pairs"))
+        .select(
+            F.when(F.size("pairs") <= cap, F.transform("pairs", lambda x: label_of(x["src"], x["grade"])))
+            .otherwise(F.raise_error(F.lit(f"more than {cap} measure labels")).cast("array<string>"))
+            .alias("labels")
+        )
+    )
+    per_key = per_key.select(
+        "cod",
+        "_kept",
+        F.map_from_entries(F.transform("cells", lambda c: F.struct(label_of(c["src"], c["grade"]), c["s"]))).alias("m"),
+    )
+    if keep_src is not None:
+        per_key = per_key.where(F.col("_kept"))
+    measures = F.map_from_entries(
+        F.transform("_labels", lambda lbl: F.struct(lbl.alias("k"), F.try_element_at(F.col("m"), lbl).alias("v")))
+    )
+    return per_key.withColumn("_labels", labels.scalar()).select("cod", measures.alias("measures"))
 
 
 def pivot_sum(
@@ -70,28 +122,17 @@ def pivot_sum(
     category: str,
     value: str,
     prefix: str,
-    categories: Sequence | None = None,
     name: str = "cod",
 ) -> DataFrame:
     """Sum ``value`` per key and category, spread into labelled measures.
 
     Returns ``(name, measures)``, one row per key with a usable row (key and
     category both non-null). ``measures`` holds ``prefix<category>`` for every
-    category found in any usable row, NULL where the key has no row of it.
-
-    One aggregation does the whole pivot: a conditional sum per category, so the
-    data is shuffled once by key after map-side partial sums. The categories are
-    discovered by a small distinct job unless given.
+    category found in any usable row, NULL where the key has no row of it, and 0
+    where its rows of that category all have a null value.
     """
-    facts = usable_rows(df, key, category)
-    if categories is None:
-        categories = discover_categories(facts, category)
-    labels = [label(prefix, g) for g in categories]
-    sums = [cell_sum(value, F.col(category) == F.lit(g)).alias(lbl) for g, lbl in zip(categories, labels)]
-    if not sums:
-        sums = [F.count(F.lit(1)).alias("_rows")]
-    wide = facts.groupBy(F.col(key).alias(name)).agg(*sums)
-    return wide.select(name, measures_map(labels, [F.col(lbl) for lbl in labels]).alias("measures"))
+    out = pivot_tagged(tagged_facts([(df, key, category, value)]), [prefix])
+    return out.withColumnRenamed("cod", name) if name != "cod" else out
 
 
 def column_totals(

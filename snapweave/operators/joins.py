@@ -5,17 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapweave.operators.aggregate import (
-    MAX_CATEGORIES,
-    TooManyCategoriesError,
-    cell_sum,
-    label,
-    measures_map,
-    usable_rows,
-)
+from snapweave.operators.aggregate import pivot_tagged, tagged_facts
 
 
 @dataclass(frozen=True)
@@ -29,36 +22,7 @@ class FactSource:
     prefix: str
 
 
-def _tagged(sources: Sequence[FactSource]) -> DataFrame:
-    parts = []
-    for i, s in enumerate(sources):
-        facts = usable_rows(s.df, s.key, s.category)
-        parts.append(
-            facts.select(
-                F.col(s.key).cast("bigint").alias("cod"),
-                F.lit(i).alias("src"),
-                F.col(s.category).cast("int").alias("grade"),
-                F.col(s.value).cast("bigint").alias("v"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def discover_source_categories(sources: Sequence[FactSource], cap: int = MAX_CATEGORIES) -> list[list]:
-    """Per source, its sorted distinct categories over usable rows; one small job."""
-    rows = _tagged(sources).select("src", "grade").distinct().limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise TooManyCategoriesError(f"more than {cap} distinct categories")
-    found: list[list] = [[] for _ in sources]
-    for r in rows:
-        found[r["src"]].append(r["grade"])
-    return [sorted(g) for g in found]
-
-
-def join_measures(sources: Sequence[FactSource], categories: Sequence[Sequence] | None = None) -> DataFrame:
+def join_measures(sources: Sequence[FactSource]) -> DataFrame:
     """Left-join the pivots of several fact tables onto the keys of the first.
 
     Returns ``(cod, measures)``: one row per key with a usable row in the first
@@ -66,26 +30,13 @@ def join_measures(sources: Sequence[FactSource], categories: Sequence[Sequence]
     that label. Gaps are never filled with 0.
 
     Rather than pivoting each table and joining the results (three aggregations
-    and two joins, six exchanges), the tables are tagged and unioned and a single
-    aggregation by key computes every cell as a conditional sum. The plan shuffles
-    once, after map-side partial sums, so a key holding a large share of the rows
-    is cheap; keys absent from the first source are dropped after aggregation.
+    and two joins), the tables are tagged and unioned and aggregated together:
+    once per cell with map-side partial sums, then once per key. A key holding a
+    large share of the rows costs one partial row per cell and map task; keys
+    absent from the first source are dropped after aggregation.
     """
-    if categories is None:
-        categories = discover_source_categories(sources)
-    facts = _tagged(sources)
-    labels: list[str] = []
-    cells: list[Column] = []
-    for i, (s, cats) in enumerate(zip(sources, categories)):
-        for g in cats:
-            lbl = label(s.prefix, g)
-            labels.append(lbl)
-            cells.append(cell_sum("v", (F.col("src") == F.lit(i)) & (F.col("grade") == F.lit(g))).alias(lbl))
-    wide = facts.groupBy("cod").agg(
-        F.max(F.when(F.col("src") == F.lit(0), F.lit(True))).alias("_in_first"),
-        *cells,
-    )
-    return wide.where(F.col("_in_first")).select("cod", measures_map(labels, [F.col(x) for x in labels]).alias("measures"))
+    facts = tagged_facts([(s.df, s.key, s.category, s.value) for s in sources])
+    return pivot_tagged(facts, [s.prefix for s in sources], keep_src=0)
 
 
 def join_lists(left: DataFrame, lists: DataFrame, key: str = "cod") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapweave.functions.coerce import integral_or_fail, is_bad_number
 from snapweave.functions.json_text import encode_json, json_member
 from snapweave.operators import aggregate as agg
-from snapweave.operators.joins import FactSource, attach_scalar, discover_source_categories, join_measures
+from snapweave.operators.joins import FactSource, attach_scalar, join_measures
 from snapweave.operators.reshape import key_by
 from snapweave.plans.documents import keyed_documents
 from snapweave.sources.tables import DEMAND, ENROLMENT, FRESHNESS, PLACES, read_table
@@ -181,8 +181,7 @@ def first_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def joined_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per school with demand: its demand, enrolment and places measures."""
-    sources = fact_sources(spark, tables_dir)
-    return join_measures(sources, discover_source_categories(sources))
+    return join_measures(fact_sources(spark, tables_dir))
 
 
 def attach_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:

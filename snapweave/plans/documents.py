@@ -31,8 +31,17 @@ def all_shards(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias("shard"))
 
 
-def _fill_shards(spark: SparkSession, per_shard: DataFrame, n: int) -> DataFrame:
-    return all_shards(spark, n).join(per_shard, on="shard", how="left")
+def _with_every_shard(spark: SparkSession, rows: DataFrame, n: int) -> DataFrame:
+    """``rows`` plus one all-null placeholder row per shard.
+
+    Aggregating by shard afterwards yields every shard, empty ones included,
+    without joining the (possibly large) documents to the list of shards.
+    """
+    blanks = all_shards(spark, n)
+    for name, dtype in rows.dtypes:
+        if name != "shard":
+            blanks = blanks.withColumn(name, F.lit(None).cast(dtype))
+    return rows.unionByName(blanks)
 
 
 def keyed_documents(
@@ -55,17 +64,16 @@ def keyed_documents(
         F.concat(json_string(F.col(key).cast("string")), F.lit(":"), value_json).alias("entry"),
         F.col(key).alias("k"),
     )
-    per_shard = entries.groupBy("shard").agg(
+    filled = _with_every_shard(spark, entries, n).groupBy("shard").agg(
         F.collect_list("entry").alias("entries"),
         F.count(F.col("k")).alias("n_rows"),
         F.size(F.array_distinct(F.collect_list("k"))).alias("n_keys"),
     )
-    filled = _fill_shards(spark, per_shard, n)
-    texts = F.coalesce(F.col("entries"), F.array().cast("array<string>"))
+    texts = F.col("entries")
     if members:
         texts = F.concat(texts, F.array(*members))
     body = F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
-    checked = F.when(F.coalesce(F.col("n_rows"), F.lit(0)) == F.coalesce(F.col("n_keys"), F.lit(0)), body).otherwise(
+    checked = F.when(F.col("n_rows") == F.col("n_keys"), body).otherwise(
         F.raise_error(F.concat(F.lit(f"repeated key in {what}, shard "), F.col("shard").cast("string")))
         .cast("string")
     )
@@ -94,15 +102,14 @@ def feature_collections(
         F.col(key).alias("k"),
         F.when(include, F.struct(F.col(order).alias("o"), feature_json.alias("f"))).alias("feat"),
     )
-    per_shard = rows.groupBy("shard").agg(
+    filled = _with_every_shard(spark, rows, n).groupBy("shard").agg(
         F.sort_array(F.collect_list("feat")).alias("feats"),
         F.count(F.col("k")).alias("n_rows"),
         F.size(F.array_distinct(F.collect_list("k"))).alias("n_keys"),
     )
-    filled = _fill_shards(spark, per_shard, n)
     features = F.coalesce(F.array_join(F.transform(F.col("feats"), lambda x: x["f"]), ","), F.lit(""))
     body = F.concat(F.lit('{"features":['), features, F.lit('],"type":"FeatureCollection"}'))
-    checked = F.when(F.coalesce(F.col("n_rows"), F.lit(0)) == F.coalesce(F.col("n_keys"), F.lit(0)), body).otherwise(
+    checked = F.when(F.col("n_rows") == F.col("n_keys"), body).otherwise(
         F.raise_error(F.concat(F.lit(f"repeated key in {what}, shard "), F.col("shard").cast("string")))
         .cast("string")
     )
