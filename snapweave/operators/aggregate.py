@@ -64,26 +64,34 @@ def tagged_facts(sources: Sequence[tuple[DataFrame, str, str, str]]) -> DataFram
     return out
 
 
-def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
-                 cap: int = MAX_CATEGORIES) -> DataFrame:
-    """``(cod, measures)`` from tagged facts: one measure per source and category.
-
-    Cells are summed per key, source and category (map-side partial sums, then
-    one shuffle of at most one row per cell and map task), and folded per key
-    into a map. The label set is the distinct (source, category) pairs of the
-    same cell aggregate, attached as a scalar subquery, so the facts are scanned
-    once and no category list is needed up front. Every key gets every label,
-    NULL where it has no row of that label. With ``keep_src``, only keys with a
-    row in that source are kept.
+def cell_sums(facts: DataFrame) -> DataFrame:
+    """``(cod, src, grade, s)``: tagged facts summed per key, source and category.
+
+    A null value counts as 0, so a cell whose rows all lack a value is 0. Sums
+    are taken map-side first, so the shuffle carries at most one row per cell
+    and map task, however many rows a key holds.
+    """
+    return facts.groupBy("cod", "src", "grade").agg(
+        F.sum(F.coalesce(F.col("v"), F.lit(0).cast("bigint"))).alias("s")
+    )
+
+
+def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
+                cap: int = MAX_CATEGORIES) -> DataFrame:
+    """``(cod, measures)`` from cell sums: one measure per source and category.
+
+    Cells are folded per key into a map. The label set is the distinct (source,
+    category) pairs of the same cells, attached as a scalar subquery, so no
+    category list is needed up front and Spark reuses the cell shuffle rather
+    than reading the facts again. Every key gets every label, NULL where it has
+    no cell of that label. With ``keep_src``, only keys with a cell in that
+    source are kept.
     """
     prefix = F.array(*[F.lit(p) for p in prefixes])
 
     def label_of(src: Column, grade: Column) -> Column:
         return F.concat(F.element_at(prefix, src + 1), grade.cast("string"))
 
-    cells = facts.groupBy("cod", "src", "grade").agg(
-        F.sum(F.coalesce(F.col("v"), F.lit(0).cast("bigint"))).alias("s")
-    )
     per_key = cells.groupBy("cod").agg(
         F.collect_list(F.struct("src", "grade", "s")).alias("cells"),
         F.max(F.col("src") == F.lit(keep_src if keep_src is not None else 0)).alias("_kept"),
@@ -116,6 +124,24 @@ def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None
     return per_key.withColumn("_labels", labels.scalar()).select("cod", measures.alias("measures"))
 
 
+def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
+                 cap: int = MAX_CATEGORIES) -> DataFrame:
+    """``(cod, measures)`` from tagged facts; see ``cell_sums`` and ``pivot_cells``."""
+    return pivot_cells(cell_sums(facts), prefixes, keep_src, cap)
+
+
+def cell_totals(cells: DataFrame, src: int, categories: Sequence, prefix: str) -> DataFrame:
+    """One row: per listed category, the sum of one source's cells; 0 when absent.
+
+    Equal to ``column_totals`` over that source's facts, computed from cells.
+    """
+    mine = cells.where(F.col("src") == F.lit(src))
+    return mine.agg(*[
+        F.coalesce(F.sum(F.when(F.col("grade") == F.lit(g), F.col("s"))), F.lit(0).cast("bigint")).alias(label(prefix, g))
+        for g in categories
+    ])
+
+
 def pivot_sum(
     df: DataFrame,
     key: str,

@@ -184,6 +184,30 @@ def joined_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_measures(fact_sources(spark, tables_dir))
 
 
+def measure_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(cod, src, grade, s)``: the three fact exports summed per cell.
+
+    ``src`` is 0 for demand, 1 for enrolment and 2 for places. Both the demand
+    document and the totals can be built from these cells, so a run that needs
+    both reads the facts once.
+    """
+    sources = fact_sources(spark, tables_dir)
+    return agg.cell_sums(agg.tagged_facts([(s.df, s.key, s.category, s.value) for s in sources]))
+
+
+def measures_from_cells(cells: DataFrame) -> DataFrame:
+    """``(cod, measures)`` for schools with demand, from ``measure_cells``."""
+    return agg.pivot_cells(cells, [PREFIX[DEMAND], PREFIX[ENROLMENT], PREFIX[PLACES]], keep_src=0)
+
+
+def totals_from_cells(cells: DataFrame) -> DataFrame:
+    """The totals report computed from ``measure_cells``."""
+    cols = [agg.label(PREFIX[DEMAND], g) for g in TOTAL_GRADES]
+    totals = agg.cell_totals(cells, 0, TOTAL_GRADES, PREFIX[DEMAND])
+    with_total = totals.select(*cols, _total_expr().alias("dem_total"))
+    return with_total.select("*", report_text(cols + ["dem_total"]).alias("report"))
+
+
 def attach_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined measures with the freshness stamp as ``updated_at``."""
     stamp = freshness(spark, tables_dir).select("updated_at")
@@ -206,3 +230,27 @@ def demand_documents(spark: SparkSession, measures: DataFrame, stamp: DataFrame,
 def demand_document(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """The demand document in ``n`` shards."""
     return demand_documents(spark, joined_measures(spark, tables_dir), freshness(spark, tables_dir), n)
+
+
+def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(line, text)``: the figures a publishing run logs, one row per line.
+
+    The totals report (heading and one line per total) followed by the freshness
+    stamp and the number of freshness records.
+    """
+    totals = totals_report(spark, tables_dir).select("report")
+    stamp = freshness(spark, tables_dir)
+    text = F.concat_ws(
+        "\n",
+        F.col("report"),
+        F.concat(
+            F.lit("-->Schools wait last updated at "),
+            F.coalesce(stamp.select("updated_at").scalar(), F.lit("null")),
+            F.lit(" ("),
+            stamp.select("records").scalar().cast("string"),
+            F.lit(" freshness records)."),
+        ),
+    )
+    return totals.select(F.posexplode(F.split(text, "\n")).alias("line", "text")).select(
+        F.col("line").cast("int").alias("line"), "text"
+    )

@@ -65,6 +65,19 @@ def read_documents(spark: SparkSession, dest: str, keys: Sequence[str] = ("shard
     return parts[0].unionByName(parts[1])
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept for the following jobs.
+
+    With a checkpoint directory (``spark.checkpoint.dir``, a shared folder on a
+    cluster) the rows are written there and the lineage is cut, so a lost
+    executor does not recompute them. Without one, they are cached in memory and
+    on disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int = 1) -> DataFrame:
     """Build, validate and publish the demand document and the school map.
 
@@ -77,12 +90,16 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int =
     """
     require_valid(snapshot_validation(spark, tables_dir))
 
-    totals = demand_plan.totals_report(spark, tables_dir).first()
-    stamp = demand_plan.freshness(spark, tables_dir).first()
+    # The fact exports are summed per cell once; totals and the demand document
+    # both read the saved cells.
+    cells = saved(demand_plan.measure_cells(spark, tables_dir))
+    totals = demand_plan.totals_from_cells(cells).first()
+    freshness = demand_plan.freshness(spark, tables_dir)
+    stamp = freshness.first()
     log.info(totals["report"])
     log.info("-->Schools wait last updated at %s (%d freshness records).", stamp["updated_at"], stamp["records"])
 
-    demand = demand_plan.demand_document(spark, tables_dir, n)
+    demand = demand_plan.demand_documents(spark, demand_plan.measures_from_cells(cells), freshness, n)
     schools = school_plan.school_map(spark, tables_dir, n)
     docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
         schools.select(F.lit("schools").alias("doc"), "shard", "document")

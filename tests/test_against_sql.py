@@ -35,6 +35,13 @@ CASES = {
     "point_features": (schools.point_features, schools_sql.POINT_FEATURES_SQL, ("feature",)),
     "encode_sorted_json": (schools.encode_sorted_json, schools_sql.ENCODE_SORTED_JSON_SQL, ("feature_json",)),
     "snapshot_validation": (validation.snapshot_validation, validation_sql.SNAPSHOT_VALIDATION_SQL, ()),
+    "run_log": (demand.run_log, demand_sql.RUN_LOG_SQL, ()),
+    "measures_from_cells": (
+        lambda spark, t: demand.measures_from_cells(demand.measure_cells(spark, t)), demand_sql.JOIN_MEASURES_SQL, ()
+    ),
+    "totals_from_cells": (
+        lambda spark, t: demand.totals_from_cells(demand.measure_cells(spark, t)), demand_sql.TOTALS_REPORT_SQL, ()
+    ),
 }
 
 
