@@ -8,11 +8,13 @@ text, exactly as written; typing is a separate, explicit step (see
 ``snapweave.functions.coerce``).
 
 Spark's CSV reader binds columns by position after taking the header of one
-file, so files with different headers are grouped by header first: a probe job
-reads the first line of every file, and each group of files sharing a header is
-read with a schema taken from that header. Only the distinct file headers reach
-the driver. A caller that knows all files share one header passes
-``uniform_header=True`` and saves the probe.
+file, so files with different headers are grouped by header first. The probe
+reads only the first line of each file: one tiny ``limit(1)`` job per file, run
+a few at a time, which reads a single buffer of each file however large it is.
+Above ``MAX_PROBE_JOBS`` files a single job scans the files as text instead.
+Each group of files sharing a header is then read with a schema taken from that
+header. Only the headers reach the driver. A caller that knows all files share
+one header passes ``uniform_header=True`` and saves the probe.
 
 ``multiline=True`` allows line breaks inside quoted fields; Spark then reads
 each file whole in one task, so large exports should be split into many files.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from snapweave.operators.reshape import MissingColumnError, select_required
 
+# Files whose header is read by its own small job; above this, one scan job.
+MAX_PROBE_JOBS = 2_000
+# Header jobs in flight at once.
+PROBE_THREADS = 16
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false", "mode": "FAILFAST"}
 
 
@@ -37,8 +45,12 @@ def _parse_header(line: str) -> list[str]:
     return next(csv.reader([line]))
 
 
-def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
-    """The header line of every file under ``path``, keyed by file URI."""
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    rows = spark.read.text(file).limit(1).collect()
+    return rows[0]["value"] if rows else None
+
+
+def _headers_by_scan(spark: SparkSession, path: str | Sequence[str]) -> dict[str, str]:
     lines = (
         spark.read.text(path)
         .select(
@@ -51,7 +63,18 @@ def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, li
         .groupBy("file")
         .agg(F.min_by("value", "pos").alias("header"))
     )
-    return {r["file"]: _parse_header(r["header"]) for r in lines.collect()}
+    return {r["file"]: r["header"] for r in lines.collect()}
+
+
+def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
+    """The header of every non-empty file under ``path``, keyed by file."""
+    files = spark.read.text(path).inputFiles()
+    if len(files) <= MAX_PROBE_JOBS:
+        with ThreadPoolExecutor(PROBE_THREADS) as pool:
+            lines = dict(zip(files, pool.map(lambda f: _first_line(spark, f), files)))
+    else:
+        lines = _headers_by_scan(spark, path)
+    return {f: _parse_header(line) for f, line in lines.items() if line is not None}
 
 
 def _read_group(spark: SparkSession, files: list[str], header: list[str], multiline: bool) -> DataFrame:
