@@ -24,6 +24,11 @@ def shard_of(key: Column | str, n: int) -> Column:
     return F.pmod(key, F.lit(n).cast("bigint")).cast("int")
 
 
+def shards_for(rows: int, rows_per_shard: int = 20_000) -> int:
+    """A shard count keeping about ``rows_per_shard`` entries in each document."""
+    return max(1, -(-rows // rows_per_shard))
+
+
 def all_shards(spark: SparkSession, n: int) -> DataFrame:
     """One row per shard number 0 to n-1."""
     if n < 1:
@@ -55,6 +60,9 @@ def keyed_documents(
 ) -> DataFrame:
     """Fold rows into ``(shard, document)``: ``{"<key>": <value>, ..., <members>}``.
 
+    Entries are written in ascending key order, so the same input always gives
+    the same text, whichever task attempt builds it.
+
     ``value_json`` is each row's value as JSON text and ``members`` are extra
     ``"name":value`` texts added to every shard (such as a freshness stamp). A key
     that repeats within the input fails the job: a JSON object cannot hold it twice.
@@ -65,7 +73,7 @@ def keyed_documents(
         F.col(key).alias("k"),
     )
     filled = _with_every_shard(spark, entries, n).groupBy("shard").agg(
-        F.collect_list("entry").alias("entries"),
+        F.transform(F.sort_array(F.collect_list(F.struct("k", "entry"))), lambda x: x["entry"]).alias("entries"),
         F.count(F.col("k")).alias("n_rows"),
         F.size(F.array_distinct(F.collect_list("k"))).alias("n_keys"),
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from snapweave.plans import demand as demand_plan
 from snapweave.plans import schools as school_plan
+from snapweave.plans.documents import shards_for
 from snapweave.plans.validation import require_valid, snapshot_validation
 
 log = logging.getLogger("snapweave.publish")
@@ -78,7 +79,7 @@ def saved(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int = 1) -> DataFrame:
+def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int | None = 1) -> DataFrame:
     """Build, validate and publish the demand document and the school map.
 
     Both documents are validated before either is written: any problem from
@@ -87,6 +88,9 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int =
     lands under ``dest`` as ``plain/document=<name>/shard=<i>/`` and the same
     under ``gzip/``; a rerun replaces it, including a stopped run's partial
     output. Returns ``(document, shard, body)`` read back from the plain copy.
+
+    ``n=None`` picks the shard count from the number of schools, about 20,000
+    per shard, so that no single document outgrows a task.
     """
     require_valid(snapshot_validation(spark, tables_dir))
 
@@ -99,8 +103,12 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int =
     log.info(totals["report"])
     log.info("-->Schools wait last updated at %s (%d freshness records).", stamp["updated_at"], stamp["records"])
 
-    demand = demand_plan.demand_documents(spark, demand_plan.measures_from_cells(cells), freshness, n)
-    schools = school_plan.school_map(spark, tables_dir, n)
+    measures = demand_plan.measures_from_cells(cells)
+    directory = school_plan.schools_with_contacts(spark, tables_dir)
+    if n is None:
+        n = shards_for(max(measures.count(), directory.count()))
+    demand = demand_plan.demand_documents(spark, measures, freshness, n)
+    schools = school_plan.school_maps(spark, directory, n)
     docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
         schools.select(F.lit("schools").alias("doc"), "shard", "document")
     )
@@ -114,11 +122,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Publish the demand document and the school map.")
     parser.add_argument("--tables", required=True, help="folder holding the landed exports as <name>.parquet")
     parser.add_argument("--dest", required=True, help="destination folder or URI for the published documents")
-    parser.add_argument("--shards", type=int, default=1, help="shards per document (default 1)")
+    parser.add_argument("--shards", default="1", help="shards per document, or 'auto' (default 1)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
     spark = SparkSession.builder.appName("snapweave-publish").getOrCreate()
-    publish_snapshots(spark, args.tables, args.dest, args.shards).select("document", "shard").show(truncate=False)
+    shards = None if args.shards == "auto" else int(args.shards)
+    publish_snapshots(spark, args.tables, args.dest, shards).select("document", "shard").show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -126,3 +126,23 @@ def test_publish_rerun_replaces_partial_output(spark, scratch):
               .withColumnRenamed("doc", "document").collect()}
     assert all(not b.startswith("{stale") for b in bodies.values())
     assert sorted(bodies) == [("demand", 0), ("schools", 0)]
+
+
+def test_publish_picks_a_shard_count_when_asked(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/tables")
+    out = publish.publish_snapshots(spark, tables, f"{scratch}/site", None).collect()
+    assert sorted((r.document, r.shard) for r in out) == [("demand", 0), ("schools", 0)]
+
+
+def test_document_text_does_not_depend_on_partitioning(spark, scratch):
+    from snapweave.plans import demand
+
+    tables = write_tables(spark, f"{scratch}/tables")
+    first = demand.demand_document(spark, tables).collect()[0].document
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        second = demand.demand_document(spark, tables).collect()[0].document
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first == second
+    assert first.index('"101"') < first.index('"102"') < first.index('"103"')
