@@ -182,19 +182,39 @@ def column_totals(
     return facts.agg(*totals)
 
 
-def collect_ordered(df: DataFrame, key: str, order: str, value: str, name: str = "cod", out: str = "ct") -> DataFrame:
+# Positions per chunk when a key's values are gathered in two steps.
+CHUNK_POSITIONS = 100_000
+
+
+def collect_ordered(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    name: str = "cod",
+    out: str = "ct",
+    chunk: int = CHUNK_POSITIONS,
+) -> DataFrame:
     """Per non-null key, the values of its rows sorted by ``order``.
 
     Nulls and repeated values are kept: each value travels inside a struct with
     its position, and the structs are sorted by position before the values are
     taken out. ``order`` must be unique within a key for the order to be defined.
+
+    The work is split in two steps so that a key holding a large share of the
+    rows is not sorted by one task: rows are first gathered and sorted per key
+    and range of ``chunk`` positions, in parallel, and each key's sorted chunks
+    are then concatenated in position order. The final list of a key is still
+    one row, as the result requires.
     """
     pairs = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return (
+    chunks = (
         df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias(name))
-        .agg(F.transform(pairs, lambda p: p["v"]).alias(out))
+        .groupBy(F.col(key).alias(name), F.floor(F.col(order) / F.lit(chunk)).alias("_chunk"))
+        .agg(F.transform(pairs, lambda p: p["v"]).alias("_values"))
     )
+    ordered = F.sort_array(F.collect_list(F.struct("_chunk", "_values")))
+    return chunks.groupBy(name).agg(F.flatten(F.transform(ordered, lambda c: c["_values"])).alias(out))
 
 
 def duplicate_keys(df: DataFrame, key: str, name: str = "cod") -> DataFrame:
