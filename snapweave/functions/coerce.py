@@ -4,6 +4,9 @@ Exports reach us as text. A field is missing when it equals one of the null
 tokens below, and a count is valid only when it is plain decimal digits,
 optionally written with a point and zeros (``18.0``). Anything else stops the
 job, because publishing a wrong number is worse than publishing nothing.
+
+The expressions are built from SQL text, one call each, and compile to a hash
+set lookup (``InSet``) and a regular expression match per field.
 """
 
 from __future__ import annotations
@@ -35,61 +38,71 @@ NULL_TOKENS = (
     "null",
 )
 
-# Digits, optionally followed by a decimal point and nothing but zeros.
-INTEGRAL_PATTERN = r"^([0-9]+)(\.0*)?$"
+# Digits, optionally followed by a decimal point and nothing but zeros. Written
+# without backslashes so that it reads the same under every SQL parser setting.
+INTEGRAL_PATTERN = "^([0-9]+)([.]0*)?$"
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _null_token_sql(name: str) -> str:
+    c = _ref(name)
+    return f"({c} IS NULL OR {c} IN ({_TOKENS_SQL}))"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _integral_sql(name: str) -> str:
+    return f"({_ref(name)} RLIKE '{INTEGRAL_PATTERN}')"
 
 
-def is_null_token(c: Column | str) -> Column:
-    """True where the text is missing: SQL NULL or one of ``NULL_TOKENS``."""
-    c = _col(c)
-    return c.isNull() | c.isin(*NULL_TOKENS)
+def is_null_token(name: str) -> Column:
+    """True where the text column is missing: SQL NULL or one of ``NULL_TOKENS``."""
+    return F.expr(_null_token_sql(name))
 
 
-def null_tokens_to_null(c: Column | str) -> Column:
+def null_tokens_to_null(name: str) -> Column:
     """The text itself, or NULL where it is a null token."""
-    c = _col(c)
-    return F.when(~is_null_token(c), c)
+    return F.expr(f"CASE WHEN {_null_token_sql(name)} THEN NULL ELSE {_ref(name)} END")
 
 
-def is_integral_text(c: Column | str) -> Column:
+def is_integral_text(name: str) -> Column:
     """True where the text is an integer as an export writes it."""
-    return _col(c).rlike(INTEGRAL_PATTERN)
+    return F.expr(_integral_sql(name))
 
 
-def is_bad_number(c: Column | str) -> Column:
-    """True where a numeric field is neither missing nor integral."""
-    c = _col(c)
-    return ~is_null_token(c) & ~is_integral_text(c)
+def is_bad_number(name: str) -> Column:
+    """True where a numeric text field is neither missing nor integral."""
+    return F.expr(f"(NOT {_null_token_sql(name)} AND NOT {_integral_sql(name)})")
 
 
-def integral_or_fail(c: Column | str, dtype: str, what: str) -> Column:
+def integral_or_fail(name: str, dtype: str, what: str) -> Column:
     """Type an integral text field, failing the job on anything else.
 
     Null tokens become NULL. ``'00100123'`` reads as 100123 and ``'18.0'`` as 18.
     Any other text raises an error naming ``what`` and quoting the text, so the
     job stops instead of publishing a guess.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, INTEGRAL_PATTERN, 1)
-    return (
-        F.when(is_null_token(c), F.lit(None).cast(dtype))
-        .when(is_integral_text(c), digits.cast("decimal(38,0)").cast(dtype))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"not an integer in {what}: '"), c, F.lit("'")))
-            .cast(dtype)
-        )
+    c = _ref(name)
+    return F.expr(
+        f"CASE WHEN {_null_token_sql(name)} THEN CAST(NULL AS {dtype}) "
+        f"WHEN {_integral_sql(name)} "
+        f"THEN CAST(CAST(regexp_extract({c}, '{INTEGRAL_PATTERN}', 1) AS DECIMAL(38,0)) AS {dtype}) "
+        f"ELSE CAST(raise_error(concat({_text('not an integer in ' + what + ': ')}, {c})) AS {dtype}) END"
     )
 
 
-def number_or_fail(c: Column | str, dtype: str, what: str) -> Column:
+def number_or_fail(name: str, dtype: str, what: str) -> Column:
     """Type a decimal text field (for example a coordinate), failing on bad text."""
-    c = _col(c)
-    value = F.when(~is_null_token(c), c)
-    parsed = value.try_cast(dtype)
-    return F.when(value.isNull(), F.lit(None).cast(dtype)).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a number in {what}: '"), c, F.lit("'"))).cast(dtype)
+    c = _ref(name)
+    return F.expr(
+        f"CASE WHEN {_null_token_sql(name)} THEN CAST(NULL AS {dtype}) "
+        f"WHEN try_cast({c} AS {dtype}) IS NOT NULL THEN try_cast({c} AS {dtype}) "
+        f"ELSE CAST(raise_error(concat({_text('not a number in ' + what + ': ')}, {c})) AS {dtype}) END"
     )

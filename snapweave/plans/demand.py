@@ -45,12 +45,11 @@ def type_places(raw: DataFrame) -> DataFrame:
     rows a later step would drop.
     """
     bad = is_bad_number("cd_escola") | is_bad_number("cd_serie_ensino") | is_bad_number("sum")
-    checked = raw.where(
-        F.when(bad, F.raise_error(F.concat(
-            F.lit("places export holds a field that is not an integer: "),
-            F.to_json(F.struct("cd_escola", "cd_serie_ensino", "sum")),
-        )).cast("boolean")).otherwise(F.lit(True))
+    message = F.concat(
+        F.lit("places export holds a field that is not an integer: "),
+        F.to_json(F.struct("cd_escola", "cd_serie_ensino", "sum")),
     )
+    checked = raw.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return checked.select(
         integral_or_fail("cd_escola", "bigint", "cd_escola").alias("cd_escola"),
         integral_or_fail("cd_serie_ensino", "int", "cd_serie_ensino").alias("cd_serie_ensino"),
