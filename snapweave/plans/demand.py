@@ -220,7 +220,7 @@ def demand_documents(spark: SparkSession, measures: DataFrame, stamp: DataFrame,
     ``updated_at`` is the freshness stamp. Every label is written, JSON null
     where a school has no value.
     """
-    updated_at = json_member("updated_at", stamp.select("updated_at").scalar())
+    updated_at = stamp.select(json_member("updated_at", F.col("updated_at"))).scalar()
     return keyed_documents(
         spark, measures, "cod", encode_json(F.col("measures")), n=n, members=[updated_at], what="demand document"
     )

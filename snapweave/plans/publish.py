@@ -85,7 +85,7 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int |
     Both documents are validated before either is written: any problem from
     ``snapshot_validation`` raises ``InvalidSnapshotError`` and nothing is
     written. The totals report and the freshness stamp go to the log. Output
-    lands under ``dest`` as ``plain/document=<name>/shard=<i>/`` and the same
+    lands under ``dest`` as ``plain/doc=<demand|schools>/shard=<i>/`` and the same
     under ``gzip/``; a rerun replaces it, including a stopped run's partial
     output. Returns ``(document, shard, body)`` read back from the plain copy.
 
@@ -97,23 +97,26 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int |
     # The fact exports are summed per cell once; totals and the demand document
     # both read the saved cells.
     cells = saved(demand_plan.measure_cells(spark, tables_dir))
-    totals = demand_plan.totals_from_cells(cells).first()
-    freshness = demand_plan.freshness(spark, tables_dir)
-    stamp = freshness.first()
-    log.info(totals["report"])
-    log.info("-->Schools wait last updated at %s (%d freshness records).", stamp["updated_at"], stamp["records"])
-
-    measures = demand_plan.measures_from_cells(cells)
-    directory = school_plan.schools_with_contacts(spark, tables_dir)
-    if n is None:
-        n = shards_for(max(measures.count(), directory.count()))
-    demand = demand_plan.demand_documents(spark, measures, freshness, n)
-    schools = school_plan.school_maps(spark, directory, n)
-    docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
-        schools.select(F.lit("schools").alias("doc"), "shard", "document")
-    )
-    write_documents(docs, dest, text="document", keys=("doc", "shard"))
-    log.info("-->Published %d shard(s) of each document to %s.", n, dest)
+    try:
+        totals = demand_plan.totals_from_cells(cells).first()
+        freshness = demand_plan.freshness(spark, tables_dir)
+        stamp = freshness.first()
+        log.info(totals["report"])
+        log.info("-->Schools wait last updated at %s (%d freshness records).", stamp["updated_at"], stamp["records"])
+
+        measures = demand_plan.measures_from_cells(cells)
+        directory = school_plan.schools_with_contacts(spark, tables_dir)
+        if n is None:
+            n = shards_for(max(measures.count(), directory.count()))
+        demand = demand_plan.demand_documents(spark, measures, freshness, n)
+        schools = school_plan.school_maps(spark, directory, n)
+        docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
+            schools.select(F.lit("schools").alias("doc"), "shard", "document")
+        )
+        write_documents(docs, dest, text="document", keys=("doc", "shard"))
+        log.info("-->Published %d shard(s) of each document to %s.", n, dest)
+    finally:
+        cells.unpersist()
     out = read_copy(spark, _copy_path(dest, "plain"), ("doc", "shard"), "body")
     return out.select(F.col("doc").alias("document"), F.col("shard").cast("int").alias("shard"), "body")
 
@@ -125,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--shards", default="1", help="shards per document, or 'auto' (default 1)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
-    spark = SparkSession.builder.appName("snapweave-publish").getOrCreate()
+    spark = SparkSession.builder.appName("snapweave-publish").config("spark.ui.enabled", "false").getOrCreate()
     shards = None if args.shards == "auto" else int(args.shards)
     publish_snapshots(spark, args.tables, args.dest, shards).select("document", "shard").show(truncate=False)
 
