@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from snapweave.plans import demand as demand_plan
 from snapweave.plans import schools as school_plan
 from snapweave.plans.documents import shards_for
-from snapweave.plans.validation import require_valid, snapshot_validation
+from snapweave.plans.validation import (
+    bad_numbers,
+    empty_freshness,
+    repeated_schools,
+    require_valid,
+    snapshot_validation,
+)
+from snapweave.sources.tables import FRESHNESS, PLACES, SCHOOLS, read_table
 
 log = logging.getLogger("snapweave.publish")
 
@@ -66,6 +73,33 @@ def read_documents(spark: SparkSession, dest: str, keys: Sequence[str] = ("shard
     return parts[0].unionByName(parts[1])
 
 
+def publish_demand_document(spark: SparkSession, tables_dir: str, dest: str, n: int = 1) -> DataFrame:
+    """Validate, write and read back the demand document: ``(shard, document)``.
+
+    An empty freshness export or a places field that is not an integer stops
+    the run before anything is written.
+    """
+    problems = empty_freshness(read_table(spark, tables_dir, FRESHNESS)).unionByName(
+        bad_numbers(read_table(spark, tables_dir, PLACES))
+    )
+    require_valid(problems)
+    write_documents(demand_plan.demand_document(spark, tables_dir, n), dest)
+    out = read_copy(spark, _copy_path(dest, "plain"), ("shard",), "document")
+    return out.select(F.col("shard").cast("int").alias("shard"), "document")
+
+
+def publish_school_map(spark: SparkSession, tables_dir: str, dest: str, n: int = 1) -> DataFrame:
+    """Validate, write and read back the school map: ``(shard, document)``.
+
+    A school code repeated in the directory stops the run before anything is
+    written.
+    """
+    require_valid(repeated_schools(read_table(spark, tables_dir, SCHOOLS)))
+    write_documents(school_plan.school_map(spark, tables_dir, n), dest)
+    out = read_copy(spark, _copy_path(dest, "plain"), ("shard",), "document")
+    return out.select(F.col("shard").cast("int").alias("shard"), "document")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept for the following jobs.
 

@@ -146,3 +146,27 @@ def test_document_text_does_not_depend_on_partitioning(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
     assert first.index('"101"') < first.index('"102"') < first.index('"103"')
+
+
+def test_demand_document_is_published_after_checks(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/tables")
+    rows = publish.publish_demand_document(spark, tables, f"{scratch}/doc", 2).collect()
+    assert sorted(r.shard for r in rows) == [0, 1]
+    assert os.path.isdir(f"{scratch}/doc/gzip/shard=1")
+    bad = write_tables(spark, f"{scratch}/bad", {"status_updates": []})
+    with pytest.raises(InvalidSnapshotError, match="empty_freshness"):
+        publish.publish_demand_document(spark, bad, f"{scratch}/doc2")
+    assert not os.path.exists(f"{scratch}/doc2")
+
+
+def test_school_map_is_published_after_checks(spark, scratch):
+    from tests.tables import GOLDEN
+
+    tables = write_tables(spark, f"{scratch}/tables")
+    rows = publish.publish_school_map(spark, tables, f"{scratch}/map").collect()
+    assert [r.shard for r in rows] == [0] and json.loads(rows[0].document)["type"] == "FeatureCollection"
+    dup = GOLDEN["school_units"] + [(9, 101, "Outra", 10, "CEI", None, None, None)]
+    bad = write_tables(spark, f"{scratch}/bad", {"school_units": dup})
+    with pytest.raises(InvalidSnapshotError, match="repeated_school"):
+        publish.publish_school_map(spark, bad, f"{scratch}/map2")
+    assert not os.path.exists(f"{scratch}/map2")
