@@ -40,7 +40,7 @@ GOLDEN = {
         (0, 101, "Ipê Amarelo", 10, "CEI", -23.55, -46.63, 'Praça "Central", 1'),
         (1, 102, "Girassol", 11, "CRP", -23.6, -46.7, "Rua Dois, 2"),
         (2, 103, "Sem Mapa", 10, "CEI", None, -46.5, "Rua Três, 3"),
-        (3, 104, "Sem Fila", 10, "CEI", -23.45, -46.55, "Rua Quatro, 4"),
+        (3, 104, "Sem Espera", 10, "CEI", -23.45, -46.55, "Rua Quatro, 4"),
     ],
     "school_contacts": [
         (0, 101, "phone", "5550-0002", None), (1, 104, "phone", "5550-0004", None),

@@ -28,7 +28,7 @@ SCHOOL_MAP = {
                         "tipo_cd": 11},
          "type": "Feature"},
         {"geometry": {"coordinates": [-46.55, -23.45], "type": "Point"},
-         "properties": {"cod": "104", "ct": ["5550-0004"], "end": "Rua Quatro, 4", "nome": "Sem Fila",
+         "properties": {"cod": "104", "ct": ["5550-0004"], "end": "Rua Quatro, 4", "nome": "Sem Espera",
                         "tipo": "CEI", "tipo_cd": 10},
          "type": "Feature"},
     ],
