@@ -96,20 +96,20 @@ def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None
         F.collect_list(F.struct("src", "grade", "s")).alias("cells"),
         F.max(F.col("src") == F.lit(keep_src if keep_src is not None else 0)).alias("_kept"),
     )
-    # The label set comes from the per-key rows themselves, so its subquery
-    # shares the cell and key shuffles with the main plan instead of scanning
-    # the facts again.
-    pairs = F.sort_array(F.collect_list(F.struct("src", "grade")))
-    labels = (
-        per_key.select(F.explode("cells").alias("c"))
-        .select(F.col("c.src").alias("src"), F.col("c.grade").alias("grade"))
-        .distinct()
-        .agg(pairs.alias("pairs"))
-        .select(
+    # The label set is one global aggregate over the same cells. Its result
+    # carries the largest sum as well, so the optimizer keeps the cell aggregate
+    # whole and the subquery reuses the main plan's cell shuffle instead of
+    # scanning the facts a second time.
+    labels = cells.agg(
+        F.sort_array(F.collect_set(F.struct("src", "grade"))).alias("pairs"),
+        F.max("s").alias("max_s"),
+    ).select(
+        F.struct(
             F.when(F.size("pairs") <= cap, F.transform("pairs", lambda x: label_of(x["src"], x["grade"])))
             .otherwise(F.raise_error(F.lit(f"more than {cap} measure labels")).cast("array<string>"))
-            .alias("labels")
-        )
+            .alias("labels"),
+            F.col("max_s"),
+        ).alias("label_set")
     )
     per_key = per_key.select(
         "cod",
@@ -121,7 +121,8 @@ def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None
     measures = F.map_from_entries(
         F.transform("_labels", lambda lbl: F.struct(lbl.alias("k"), F.try_element_at(F.col("m"), lbl).alias("v")))
     )
-    return per_key.withColumn("_labels", labels.scalar()).select("cod", measures.alias("measures"))
+    with_labels = per_key.withColumn("_label_set", labels.scalar()).withColumn("_labels", F.col("_label_set.labels"))
+    return with_labels.select("cod", measures.alias("measures"))
 
 
 def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
