@@ -17,7 +17,7 @@ from snapweave.functions.json_text import encode_json, json_member
 from snapweave.operators import aggregate as agg
 from snapweave.operators.joins import FactSource, attach_scalar, join_measures
 from snapweave.operators.reshape import key_by
-from snapweave.plans.documents import keyed_documents
+from snapweave.plans.documents import keyed_document_sizes, keyed_documents
 from snapweave.sources.tables import DEMAND, ENROLMENT, FRESHNESS, PLACES, read_table
 
 # Grades the totals report counts, and their order in it.
@@ -220,12 +220,23 @@ def demand_documents(spark: SparkSession, measures: DataFrame, stamp: DataFrame,
     ``updated_at`` is the freshness stamp. Every label is written, JSON null
     where a school has no value.
     """
-    updated_at = stamp.select(json_member("updated_at", F.col("updated_at"))).scalar()
     return keyed_documents(
-        spark, measures, "cod", encode_json(F.col("measures")), n=n, members=[updated_at], what="demand document"
+        spark, measures, "cod", encode_json(F.col("measures")), n=n, members=[_stamp_member(stamp)],
+        what="demand document",
     )
 
 
+def _stamp_member(stamp: DataFrame):
+    return stamp.select(json_member("updated_at", F.col("updated_at"))).scalar()
+
+
+def demand_document_sizes(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """``(shard, entries, bytes)`` of the demand document, without building it."""
+    measures = joined_measures(spark, tables_dir)
+    stamp = freshness(spark, tables_dir)
+    return keyed_document_sizes(spark, measures, "cod", encode_json(F.col("measures")), n, [_stamp_member(stamp)])
+
+
 def demand_document(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """The demand document in ``n`` shards."""
     return demand_documents(spark, joined_measures(spark, tables_dir), freshness(spark, tables_dir), n)

@@ -49,6 +49,66 @@ def _with_every_shard(spark: SparkSession, rows: DataFrame, n: int) -> DataFrame
     return rows.unionByName(blanks)
 
 
+# Text around the features of a GeoJSON FeatureCollection, keys in sorted order.
+COLLECTION_OPEN = '{"features":['
+COLLECTION_CLOSE = '],"type":"FeatureCollection"}'
+
+
+def keyed_entries(df: DataFrame, key: str, value_json: Column, n: int) -> DataFrame:
+    """``(shard, entry, k)``: each row's ``"<key>":<value>`` text and its shard."""
+    return df.select(
+        shard_of(key, n).alias("shard"),
+        F.concat(json_string(F.col(key).cast("string")), F.lit(":"), value_json).alias("entry"),
+        F.col(key).alias("k"),
+    )
+
+
+def feature_rows(df: DataFrame, key: str, order: str, feature_json: Column, include: Column, n: int) -> DataFrame:
+    """``(shard, k, feat)``: each row's shard and key, and its feature where included."""
+    return df.select(
+        shard_of(key, n).alias("shard"),
+        F.col(key).alias("k"),
+        F.when(include, F.struct(F.col(order).alias("o"), feature_json.alias("f"))).alias("feat"),
+    )
+
+
+def keyed_document_sizes(
+    spark: SparkSession, df: DataFrame, key: str, value_json: Column, n: int = 1, members: Sequence[Column] = ()
+) -> DataFrame:
+    """``(shard, entries, bytes)``: what ``keyed_documents`` would write per shard.
+
+    Counted with partial sums per shard; no document is assembled. ``bytes`` is
+    the UTF-8 size of the document text.
+    """
+    sized = keyed_entries(df, key, value_json, n).select(
+        "shard", "k", F.octet_length("entry").cast("bigint").alias("b")
+    )
+    per_shard = _with_every_shard(spark, sized, n).groupBy("shard").agg(
+        F.count("k").alias("entries"), F.coalesce(F.sum("b"), F.lit(0).cast("bigint")).alias("b")
+    )
+    extra = F.lit(0).cast("bigint")
+    for m in members:
+        extra = extra + F.octet_length(m)
+    items = F.col("entries") + F.lit(len(members))
+    commas = F.when(items > 0, items - 1).otherwise(F.lit(0))
+    return per_shard.select("shard", "entries", (F.lit(2) + F.col("b") + extra + commas).cast("bigint").alias("bytes"))
+
+
+def feature_collection_sizes(
+    spark: SparkSession, df: DataFrame, key: str, order: str, feature_json: Column, include: Column, n: int = 1
+) -> DataFrame:
+    """``(shard, entries, bytes)``: what ``feature_collections`` would write per shard."""
+    sized = feature_rows(df, key, order, feature_json, include, n).select(
+        "shard", F.col("feat.o").alias("o"), F.octet_length("feat.f").cast("bigint").alias("b")
+    )
+    per_shard = _with_every_shard(spark, sized, n).groupBy("shard").agg(
+        F.count("o").alias("entries"), F.coalesce(F.sum("b"), F.lit(0).cast("bigint")).alias("b")
+    )
+    commas = F.when(F.col("entries") > 0, F.col("entries") - 1).otherwise(F.lit(0))
+    envelope = len((COLLECTION_OPEN + COLLECTION_CLOSE).encode("utf-8"))
+    return per_shard.select("shard", "entries", (F.lit(envelope) + F.col("b") + commas).cast("bigint").alias("bytes"))
+
+
 def keyed_documents(
     spark: SparkSession,
     df: DataFrame,
@@ -67,11 +127,7 @@ def keyed_documents(
     ``"name":value`` texts added to every shard (such as a freshness stamp). A key
     that repeats within the input fails the job: a JSON object cannot hold it twice.
     """
-    entries = df.select(
-        shard_of(key, n).alias("shard"),
-        F.concat(json_string(F.col(key).cast("string")), F.lit(":"), value_json).alias("entry"),
-        F.col(key).alias("k"),
-    )
+    entries = keyed_entries(df, key, value_json, n)
     filled = _with_every_shard(spark, entries, n).groupBy("shard").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("k", "entry"))), lambda x: x["entry"]).alias("entries"),
         F.count(F.col("k")).alias("n_rows"),
@@ -105,18 +161,14 @@ def feature_collections(
     features, ordered by ``order`` within each shard. An empty shard has
     ``"features": []``. Keys are written in ascending order.
     """
-    rows = df.select(
-        shard_of(key, n).alias("shard"),
-        F.col(key).alias("k"),
-        F.when(include, F.struct(F.col(order).alias("o"), feature_json.alias("f"))).alias("feat"),
-    )
+    rows = feature_rows(df, key, order, feature_json, include, n)
     filled = _with_every_shard(spark, rows, n).groupBy("shard").agg(
         F.sort_array(F.collect_list("feat")).alias("feats"),
         F.count(F.col("k")).alias("n_rows"),
         F.size(F.array_distinct(F.collect_list("k"))).alias("n_keys"),
     )
     features = F.coalesce(F.array_join(F.transform(F.col("feats"), lambda x: x["f"]), ","), F.lit(""))
-    body = F.concat(F.lit('{"features":['), features, F.lit('],"type":"FeatureCollection"}'))
+    body = F.concat(F.lit(COLLECTION_OPEN), features, F.lit(COLLECTION_CLOSE))
     checked = F.when(F.col("n_rows") == F.col("n_keys"), body).otherwise(
         F.raise_error(F.concat(F.lit(f"repeated key in {what}, shard "), F.col("shard").cast("string")))
         .cast("string")

@@ -100,6 +100,23 @@ def publish_school_map(spark: SparkSession, tables_dir: str, dest: str, n: int =
     return out.select(F.col("shard").cast("int").alias("shard"), "document")
 
 
+def shard_sizes(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """``(document, shard, schools, bytes)`` for both documents in ``n`` shards.
+
+    ``schools`` is the number of schools in the shard's document and ``bytes``
+    the UTF-8 size of its text, as ``publish_snapshots`` would write it (the
+    plain file adds one line break). Only counts and sums are computed, so the
+    shard count can be chosen before any document is built.
+    """
+    demand = demand_plan.demand_document_sizes(spark, tables_dir, n).select(
+        F.lit("demand").alias("document"), "shard", F.col("entries").alias("schools"), "bytes"
+    )
+    schools = school_plan.school_map_sizes(spark, tables_dir, n).select(
+        F.lit("schools").alias("document"), "shard", F.col("entries").alias("schools"), "bytes"
+    )
+    return demand.unionByName(schools)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept for the following jobs.
 

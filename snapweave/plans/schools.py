@@ -21,7 +21,7 @@ from snapweave.functions.json_text import (
 from snapweave.operators import aggregate as agg
 from snapweave.operators.joins import join_lists
 from snapweave.operators.reshape import rename_columns
-from snapweave.plans.documents import feature_collections, keyed_documents
+from snapweave.plans.documents import feature_collection_sizes, feature_collections, keyed_documents
 from snapweave.sources.tables import CONTACTS, SCHOOLS, read_table
 
 # Short names the published documents use for directory and contact columns.
@@ -172,6 +172,12 @@ def school_maps(spark: SparkSession, joined: DataFrame, n: int = 1) -> DataFrame
     )
 
 
+def school_map_sizes(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """``(shard, entries, bytes)`` of the school map, without building it."""
+    joined = schools_with_contacts(spark, tables_dir)
+    return feature_collection_sizes(spark, joined, "cod", "seq", feature_json(), has_value("lat"), n)
+
+
 def school_map(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """The GeoJSON map of located schools in ``n`` shards."""
     return school_maps(spark, schools_with_contacts(spark, tables_dir), n)

@@ -95,3 +95,17 @@ def test_publish_snapshots(spark, data_root, scale, scratch):
     assert _merge_demand(json.dumps(out[("demand", s)]) for s in (0, 1)) == _demand_expected(tables)
     feats = sorted(out[("schools", 0)]["features"] + out[("schools", 1)]["features"], key=lambda f: f["properties"]["cod"])
     assert feats == sorted(_map_expected(tables), key=lambda f: f["properties"]["cod"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("n", [1, 3])
+def test_shard_sizes_match_the_documents(spark, data_root, scale, n):
+    tables = f"{data_root}/{scale}"
+    sizes = {(r.document, r.shard): (r.schools, r.bytes) for r in publish.shard_sizes(spark, tables, n).collect()}
+    built = {("demand", r.shard): r.document for r in demand.demand_document(spark, tables, n).collect()}
+    built.update({("schools", r.shard): r.document for r in schools.school_map(spark, tables, n).collect()})
+    assert sorted(sizes) == sorted(built)
+    for k, text in built.items():
+        doc = json.loads(text)
+        count = len(doc["features"]) if k[0] == "schools" else len(doc) - 1
+        assert sizes[k] == (count, len(text.encode("utf-8"))), k

@@ -99,3 +99,16 @@ def test_first_record_is_by_position(spark, scratch):
     tables = write_tables(spark, scratch)
     row = demand.first_record(spark, tables).collect()[0]
     assert (row.updated_at, row.records) == ("2024-03-02T00:00:00-03:00", 3)
+
+
+def test_shard_sizes_include_empty_shards(spark, scratch):
+    from snapweave.plans import publish
+
+    tables = write_tables(spark, scratch)
+    sizes = {(r.document, r.shard): (r.schools, r.bytes) for r in publish.shard_sizes(spark, tables, 7).collect()}
+    docs = {("demand", r.shard): r.document for r in demand.demand_document(spark, tables, 7).collect()}
+    docs.update({("schools", r.shard): r.document for r in schools.school_map(spark, tables, 7).collect()})
+    for k, text in docs.items():
+        assert sizes[k][1] == len(text.encode("utf-8")), k
+    assert sizes[("schools", 0)] == (0, len('{"features":[],"type":"FeatureCollection"}'))
+    assert sizes[("demand", 0)][0] == 0
