@@ -230,11 +230,14 @@ def _stamp_member(stamp: DataFrame):
     return stamp.select(json_member("updated_at", F.col("updated_at"))).scalar()
 
 
+def demand_sizes(spark: SparkSession, measures: DataFrame, stamp: DataFrame, n: int = 1) -> DataFrame:
+    """``(shard, entries, bytes)`` of ``demand_documents`` over the same inputs."""
+    return keyed_document_sizes(spark, measures, "cod", encode_json(F.col("measures")), n, [_stamp_member(stamp)])
+
+
 def demand_document_sizes(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """``(shard, entries, bytes)`` of the demand document, without building it."""
-    measures = joined_measures(spark, tables_dir)
-    stamp = freshness(spark, tables_dir)
-    return keyed_document_sizes(spark, measures, "cod", encode_json(F.col("measures")), n, [_stamp_member(stamp)])
+    return demand_sizes(spark, joined_measures(spark, tables_dir), freshness(spark, tables_dir), n)
 
 
 def demand_document(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:

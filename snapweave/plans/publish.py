@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snapweave.plans import demand as demand_plan
 from snapweave.plans import schools as school_plan
-from snapweave.plans.documents import shards_for
+from snapweave.plans.documents import TARGET_SHARD_BYTES, shards_for
 from snapweave.plans.validation import (
     bad_numbers,
     empty_freshness,
@@ -130,7 +130,9 @@ def saved(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int | None = 1) -> DataFrame:
+def publish_snapshots(
+    spark: SparkSession, tables_dir: str, dest: str, n: int | None = 1, target_bytes: int = TARGET_SHARD_BYTES
+) -> DataFrame:
     """Build, validate and publish the demand document and the school map.
 
     Both documents are validated before either is written: any problem from
@@ -140,8 +142,9 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int |
     under ``gzip/``; a rerun replaces it, including a stopped run's partial
     output. Returns ``(document, shard, body)`` read back from the plain copy.
 
-    ``n=None`` picks the shard count from the number of schools, about 20,000
-    per shard, so that no single document outgrows a task.
+    ``n=None`` picks the shard count from the documents' sizes (counted with
+    partial sums, before any document is built) so that each shard holds about
+    ``target_bytes`` of text and no single document outgrows a task.
     """
     require_valid(snapshot_validation(spark, tables_dir))
 
@@ -158,7 +161,9 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, dest: str, n: int |
         measures = demand_plan.measures_from_cells(cells)
         directory = school_plan.schools_with_contacts(spark, tables_dir)
         if n is None:
-            n = shards_for(max(measures.count(), directory.count()))
+            demand_bytes = demand_plan.demand_sizes(spark, measures, freshness, 1).first()["bytes"]
+            map_bytes = school_plan.school_map_sizes_of(spark, directory, 1).first()["bytes"]
+            n = shards_for(max(demand_bytes, map_bytes), target_bytes)
         demand = demand_plan.demand_documents(spark, measures, freshness, n)
         schools = school_plan.school_maps(spark, directory, n)
         docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
@@ -177,11 +182,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding the landed exports as <name>.parquet")
     parser.add_argument("--dest", required=True, help="destination folder or URI for the published documents")
     parser.add_argument("--shards", default="1", help="shards per document, or 'auto' (default 1)")
+    parser.add_argument("--shard-mb", type=int, default=64, help="target shard size in MB for --shards auto")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
     spark = SparkSession.builder.appName("snapweave-publish").config("spark.ui.enabled", "false").getOrCreate()
     shards = None if args.shards == "auto" else int(args.shards)
-    publish_snapshots(spark, args.tables, args.dest, shards).select("document", "shard").show(truncate=False)
+    publish_snapshots(spark, args.tables, args.dest, shards, args.shard_mb * 1024 * 1024).select("document", "shard").show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -172,10 +172,14 @@ def school_maps(spark: SparkSession, joined: DataFrame, n: int = 1) -> DataFrame
     )
 
 
+def school_map_sizes_of(spark: SparkSession, joined: DataFrame, n: int = 1) -> DataFrame:
+    """``(shard, entries, bytes)`` of ``school_maps`` over the same rows."""
+    return feature_collection_sizes(spark, joined, "cod", "seq", feature_json(), has_value("lat"), n)
+
+
 def school_map_sizes(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """``(shard, entries, bytes)`` of the school map, without building it."""
-    joined = schools_with_contacts(spark, tables_dir)
-    return feature_collection_sizes(spark, joined, "cod", "seq", feature_json(), has_value("lat"), n)
+    return school_map_sizes_of(spark, schools_with_contacts(spark, tables_dir), n)
 
 
 def school_map(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:

@@ -170,3 +170,12 @@ def test_school_map_is_published_after_checks(spark, scratch):
     with pytest.raises(InvalidSnapshotError, match="repeated_school"):
         publish.publish_school_map(spark, bad, f"{scratch}/map2")
     assert not os.path.exists(f"{scratch}/map2")
+
+
+def test_publish_shard_count_follows_the_size_target(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/tables")
+    out = publish.publish_snapshots(spark, tables, f"{scratch}/site", None, target_bytes=200).collect()
+    sizes = publish.shard_sizes(spark, tables, 1).collect()
+    biggest = max(r.bytes for r in sizes)
+    n = -(-biggest // 200)
+    assert sorted({r.shard for r in out}) == list(range(n)) and n > 1
