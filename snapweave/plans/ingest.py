@@ -58,12 +58,14 @@ def ingest_school_directory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def ingest_contacts_export(spark: SparkSession, path: str) -> DataFrame:
+def ingest_contacts_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The contacts CSV export; numbers and extensions stay text, verbatim.
 
     All-digit numbers keep their leading zeros. An empty field becomes NULL.
+    Contact fields hold no line breaks, so large files are split across tasks;
+    pass ``multiline=True`` for an export that quotes line breaks.
     """
-    raw = read_csv_export(spark, path, REQUIRED[CONTACTS], multiline=True, what="contacts export")
+    raw = read_csv_export(spark, path, REQUIRED[CONTACTS], multiline=multiline, what="contacts export")
     n = CONTACT_NAMES
     return raw.select(
         integral_or_fail("seq", "bigint", "seq").alias("seq"),
