@@ -46,11 +46,10 @@ def _with_every_shard(spark: SparkSession, rows: DataFrame, n: int) -> DataFrame
     Aggregating by shard afterwards yields every shard, empty ones included,
     without joining the (possibly large) documents to the list of shards.
     """
-    blanks = all_shards(spark, n)
-    for name, dtype in rows.dtypes:
-        if name != "shard":
-            blanks = blanks.withColumn(name, F.lit(None).cast(dtype))
-    return rows.unionByName(blanks)
+    blanks = all_shards(spark, n).select(
+        *[F.col("shard") if name == "shard" else F.lit(None).cast(dtype).alias(name) for name, dtype in rows.dtypes]
+    )
+    return rows.union(blanks)
 
 
 # Text around the features of a GeoJSON FeatureCollection, keys in sorted order.
