@@ -1,4 +1,7 @@
-"""Edge cases: each changes the worked example in one way."""
+"""Edge cases: each changes the worked example in one way.
+
+All schools, names, addresses and numbers here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The three published results on a small worked example."""
+"""The three published results on a small worked example (made-up schools)."""
 
 from __future__ import annotations
 

@@ -41,6 +41,7 @@ def test_csv_file_missing_a_column_names_it(spark, scratch):
 
 
 def test_directory_csv_keeps_quotes_line_breaks_and_spaces(spark, scratch):
+    # made-up schools and addresses for the test
     folder = f"{scratch}/dir"
     header = "seq,endereco_completo,cd_unidade_educacao,nm_exibicao_unidade_educacao,tp_escola,sg_tp_escola,cd_latitude,cd_longitude,x\n"
     body = (
@@ -54,6 +55,7 @@ def test_directory_csv_keeps_quotes_line_breaks_and_spaces(spark, scratch):
 
 
 def test_contacts_csv_keeps_numbers_as_text(spark, scratch):
+    # made-up phone numbers for the test
     folder = f"{scratch}/contacts"
     _write(f"{folder}/a.csv", "cd_ramal,dc_dispositivo,seq,cd_unidade_educacao,dc_tipo_dispositivo_comunicacao\n"
            '007,037936439,0,101,TELEFONE \n,"  (11) 3476-7418 ",1,101,fax\n,,2,,\n')
