@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 
 
 class MissingColumnError(ValueError):
-    """An export lacks a column that a job needs."""
+    """An export lacks a column that a job needs; ``columns`` names them."""
+
+    def __init__(self, message: str, columns: Iterable[str] = ()):
+        super().__init__(message)
+        self.columns = list(columns)
 
 
 def select_required(df: DataFrame, names: Iterable[str], what: str = "input") -> DataFrame:
@@ -20,7 +24,7 @@ def select_required(df: DataFrame, names: Iterable[str], what: str = "input") ->
     present = set(df.columns)
     missing = [n for n in names if n not in present]
     if missing:
-        raise MissingColumnError(f"{what} lacks required column(s): {', '.join(missing)}")
+        raise MissingColumnError(f"{what} lacks required column(s): {', '.join(missing)}", missing)
     return df.select(*names)
 
 
@@ -35,7 +39,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by mapping, keeping every other column and the order."""
     missing = [k for k in mapping if k not in df.columns]
     if missing:
-        raise MissingColumnError(f"cannot rename missing column(s): {', '.join(missing)}")
+        raise MissingColumnError(f"cannot rename missing column(s): {', '.join(missing)}", missing)
     return df.withColumnsRenamed(dict(mapping))
 
 

@@ -26,9 +26,9 @@ import csv
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapweave.operators.reshape import MissingColumnError, select_required
 
@@ -82,6 +82,43 @@ def _read_group(spark: SparkSession, files: list[str], header: list[str], multil
     return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).schema(schema).csv(files)
 
 
+_SPLIT = ("_file", "_start")
+
+
+def _with_split_ids(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns plus the row's file, split start and a per-partition row id.
+
+    Must be applied straight to a file scan: rows of one split are contiguous in
+    their partition, so their ids are consecutive and in file order.
+    """
+    return df.select(
+        *columns,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+
+
+def add_positions(rows: DataFrame, name: str = "seq") -> DataFrame:
+    """Number rows 0, 1, ... in file order (files by name, then by offset).
+
+    ``rows`` carries ``_file``, ``_start`` and ``_id`` from ``_with_split_ids``.
+    Each split's first id and row count are aggregated (one small row per split);
+    a running sum over the splits gives each split's first position, and a row's
+    position is that plus its offset within the split. Only the per-split table
+    is ordered in one task, never the rows themselves. Ids are recomputed
+    identically if a task is retried, since the split layout does not change.
+    """
+    splits = rows.groupBy(*_SPLIT).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bases = splits.select(*_SPLIT, "_first", (F.sum("_rows").over(running) - F.col("_rows")).alias("_base"))
+    positioned = rows.join(bases, on=list(_SPLIT), how="inner")
+    keep = [c for c in rows.columns if c not in ("_file", "_start", "_id")]
+    return positioned.select(
+        (F.col("_base") + F.col("_id") - F.col("_first")).cast("bigint").alias(name), *keep
+    )
+
+
 def read_csv_export(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -89,31 +126,42 @@ def read_csv_export(
     multiline: bool = False,
     uniform_header: bool = False,
     what: str = "export",
+    position: str | None = None,
 ) -> DataFrame:
     """The required ``columns`` of every data row under ``path``, as text.
 
     Unquoted empty fields are NULL; everything else is verbatim, white space
-    included.
+    included. With ``position``, a first column of that name numbers the rows
+    0, 1, ... in export order (files by name, rows in file order), for exports
+    whose row order matters and which carry no position of their own.
     """
     columns = list(columns)
     if uniform_header:
         df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
-        return select_required(df, columns, what=what)
+        select_required(df, columns, what=what)
+        if position:
+            return add_positions(_with_split_ids(df, columns), position)
+        return df.select(*columns)
 
     groups: dict[tuple[str, ...], list[str]] = {}
     for file, header in sorted(file_headers(spark, path).items()):
         missing = [c for c in columns if c not in header]
         if missing:
-            raise MissingColumnError(f"{what} file {file} lacks required column(s): {', '.join(missing)}")
+            raise MissingColumnError(f"{what} file {file} lacks required column(s): {', '.join(missing)}", missing)
         repeated = [c for c in columns if header.count(c) > 1]
         if repeated:
             raise MissingColumnError(f"{what} file {file} repeats column(s): {', '.join(repeated)}")
         groups.setdefault(tuple(header), []).append(file)
     if not groups:
-        schema = StructType([StructField(c, StringType()) for c in columns])
-        return spark.createDataFrame([], schema)
-    parts = [_read_group(spark, files, list(h), multiline).select(*columns) for h, files in groups.items()]
+        fields = [StructField(c, StringType()) for c in columns]
+        if position:
+            fields = [StructField(position, LongType())] + fields
+        return spark.createDataFrame([], StructType(fields))
+    if position:
+        parts = [_with_split_ids(_read_group(spark, files, list(h), multiline), columns) for h, files in groups.items()]
+    else:
+        parts = [_read_group(spark, files, list(h), multiline).select(*columns) for h, files in groups.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return add_positions(out, position) if position else out
