@@ -181,3 +181,11 @@ def test_publish_shard_count_follows_the_size_target(spark, scratch):
     biggest = max(r.bytes for r in sizes)
     n = -(-biggest // 200)
     assert sorted({r.shard for r in out}) == list(range(n)) and n > 1
+
+
+def test_json_folder_numbers_files_in_name_order(spark, scratch):
+    _write(f"{scratch}/fresh/b.json", '[{"dt_status_solicitacao": "b0"}, {"dt_status_solicitacao": "b1"}]')
+    _write(f"{scratch}/fresh/a.json", '[{"dt_status_solicitacao": "a0"}]')
+    _write(f"{scratch}/fresh/c.json", "[]")
+    rows = ingest.scan_freshness_export(spark, f"{scratch}/fresh").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, "a0"), (1, "b0"), (2, "b1")]
