@@ -191,7 +191,7 @@ def collect_ordered(
     df: DataFrame,
     key: str,
     order: str,
-    value: str,
+    value: str | Column,
     name: str = "cod",
     out: str = "ct",
     chunk: int = CHUNK_POSITIONS,
@@ -201,6 +201,8 @@ def collect_ordered(
     Nulls and repeated values are kept: each value travels inside a struct with
     its position, and the structs are sorted by position before the values are
     taken out. ``order`` must be unique within a key for the order to be defined.
+    ``value`` is a column name or any column expression, such as a struct of
+    several fields.
 
     The work is split in two steps so that a key holding a large share of the
     rows is not sorted by one task: rows are first gathered and sorted per key
@@ -208,7 +210,8 @@ def collect_ordered(
     are then concatenated in position order. The final list of a key is still
     one row, as the result requires.
     """
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    v = F.col(value) if isinstance(value, str) else value
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), v.alias("v"))))
     chunks = (
         df.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias(name), F.floor(F.col(order) / F.lit(chunk)).alias("_chunk"))

@@ -79,6 +79,17 @@ def collect_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contact_lists(contacts(spark, tables_dir))
 
 
+def contact_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per school code, its full contact records ``{tipo, num, ramal}`` in export order.
+
+    The record-keeping variant of the contact list: every field of each contact
+    row, nulls and repeats kept. Codes unknown to the directory are included.
+    """
+    df = contacts(spark, tables_dir)
+    record = F.struct(F.col("tipo").alias("tipo"), F.col("num").alias("num"), F.col("ramal").alias("ramal"))
+    return agg.collect_ordered(df, "cod", "seq", record, name="cod", out="ct")
+
+
 def encode_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per school code, its ordered contact numbers as JSON array text."""
     return collect_ordered(spark, tables_dir).select("cod", encode_json_array("ct").alias("ct_json"))

@@ -7,6 +7,12 @@ FROM school_contacts WHERE cd_unidade_educacao IS NOT NULL GROUP BY cd_unidade_e
 
 COLLECT_ORDERED_SQL = CONTACT_LISTS_SQL
 
+CONTACT_RECORDS_SQL = """
+SELECT cd_unidade_educacao AS cod,
+       list({'tipo': dc_tipo_dispositivo_comunicacao, 'num': dc_dispositivo, 'ramal': cd_ramal} ORDER BY seq) AS ct
+FROM school_contacts WHERE cd_unidade_educacao IS NOT NULL GROUP BY cd_unidade_educacao
+"""
+
 DECODE_JSON_ARRAY_SQL = CONTACT_LISTS_SQL
 
 ENCODE_JSON_ARRAY_SQL = f"SELECT cod, CAST(to_json(ct) AS VARCHAR) AS ct_json FROM ({CONTACT_LISTS_SQL})"

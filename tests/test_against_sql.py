@@ -22,6 +22,7 @@ CASES = {
     "select_required": (demand.select_required_demand, demand_sql.SELECT_REQUIRED_SQL, ()),
     "key_by": (demand.key_enrolment, demand_sql.KEY_BY_SQL, ()),
     "collect_ordered": (schools.collect_ordered, schools_sql.COLLECT_ORDERED_SQL, ()),
+    "contact_records": (schools.contact_records, schools_sql.CONTACT_RECORDS_SQL, ()),
     "decode_json_array": (schools.decode_json_array, schools_sql.DECODE_JSON_ARRAY_SQL, ()),
     "encode_json_array": (schools.encode_json_arrays, schools_sql.ENCODE_JSON_ARRAY_SQL, ("ct_json",)),
     "duplicate_keys": (schools.duplicate_keys, schools_sql.DUPLICATE_KEYS_SQL, ()),
