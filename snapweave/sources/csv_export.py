@@ -41,7 +41,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "fa
 
 
 def _parse_header(line: str) -> list[str]:
-    line = line.lstrip("﻿")
+    line = line.lstrip("\ufeff")  # a UTF-8 byte order mark before the first name
     return next(csv.reader([line]))
 
 

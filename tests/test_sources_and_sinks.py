@@ -189,3 +189,9 @@ def test_json_folder_numbers_files_in_name_order(spark, scratch):
     _write(f"{scratch}/fresh/c.json", "[]")
     rows = ingest.scan_freshness_export(spark, f"{scratch}/fresh").collect()
     assert sorted(tuple(r) for r in rows) == [(0, "a0"), (1, "b0"), (2, "b1")]
+
+
+def test_csv_header_with_byte_order_mark(spark, scratch):
+    folder = f"{scratch}/demand"
+    _write(f"{folder}/a.csv", "\ufeffcd_unidade_educacao,cd_serie_ensino,count\n101,1,2\n")
+    assert [tuple(r) for r in ingest.scan_demand_export(spark, folder).collect()] == [(101, 1, 2)]
