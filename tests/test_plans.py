@@ -7,6 +7,7 @@ import pytest
 from snapweave.plans import demand, schools, validation
 
 QUERIES = [
+    demand.measure_cells, schools.contact_records, schools.pack_properties, schools.point_geometries,
     demand.pivot_demand, demand.pivot_enrolment, demand.pivot_places, demand.joined_measures,
     demand.attach_freshness, demand.demand_document, demand.totals_report, demand.measure_labels,
     demand.first_record, demand.run_log, schools.collect_ordered, schools.join_contacts,
@@ -15,6 +16,7 @@ QUERIES = [
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df, capsys) -> str:
@@ -23,9 +25,9 @@ def _plan(df, capsys) -> str:
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
-def test_no_python_in_the_plan(spark, data_root, capsys, query):
+def test_no_python_and_no_all_pairs_join_in_the_plan(spark, data_root, capsys, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"), capsys)
-    assert not [n for n in PYTHON_NODES if n in plan]
+    assert not [n for n in PYTHON_NODES + ALL_PAIRS if n in plan]
 
 
 def test_demand_pivot_reads_only_needed_columns(spark, data_root, capsys):
