@@ -58,8 +58,11 @@ COLLECTION_CLOSE = '],"type":"FeatureCollection"}'
 
 
 def keyed_entries(df: DataFrame, key: str, value_json: Column, n: int) -> DataFrame:
-    """``(shard, entry, k)``: each row's ``"<key>":<value>`` text and its shard."""
-    return df.select(
+    """``(shard, entry, k)``: each row's ``"<key>":<value>`` text and its shard.
+
+    Rows without a key have no place in a keyed document and are left out.
+    """
+    return df.where(F.col(key).isNotNull()).select(
         shard_of(key, n).alias("shard"),
         F.concat(json_string(F.col(key).cast("string")), F.lit(":"), value_json).alias("entry"),
         F.col(key).alias("k"),
@@ -67,8 +70,11 @@ def keyed_entries(df: DataFrame, key: str, value_json: Column, n: int) -> DataFr
 
 
 def feature_rows(df: DataFrame, key: str, order: str, feature_json: Column, include: Column, n: int) -> DataFrame:
-    """``(shard, k, feat)``: each row's shard and key, and its feature where included."""
-    return df.select(
+    """``(shard, k, feat)``: each row's shard and key, and its feature where included.
+
+    Rows without a key are left out.
+    """
+    return df.where(F.col(key).isNotNull()).select(
         shard_of(key, n).alias("shard"),
         F.col(key).alias("k"),
         F.when(include, F.struct(F.col(order).alias("o"), feature_json.alias("f"))).alias("feat"),

@@ -180,3 +180,14 @@ def test_measures_keep_every_label_of_every_table(spark, scratch):
     assert sorted(rows) == [101, 102, 103]
     assert rows[103] == {"dem_1": None, "dem_4": None, "dem_27": None, "dem_28": 13, "dem_99": 17,
                          "mat_1": None, "mat_27": None, "vag_1": 0}
+
+
+def test_school_without_code_is_left_out_of_the_documents(spark, scratch):
+    units = GOLDEN["school_units"] + [(9, None, "Sem Código", 10, "CEI", -23.5, -46.5, "z")]
+    tables = write_tables(spark, scratch, {"school_units": units})
+    rows = schools.school_map(spark, tables, 2).collect()
+    assert sorted(r.shard for r in rows) == [0, 1]
+    assert sorted(f["properties"]["cod"] for f in _features(spark, tables, 2)) == ["101", "102", "104"]
+    keyed = schools.keyed_document(spark, tables, 2).collect()
+    assert sorted(r.shard for r in keyed) == [0, 1]
+    assert sorted(k for r in keyed for k in json.loads(r.document)) == ["101", "102", "103", "104"]
