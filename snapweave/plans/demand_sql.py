@@ -63,7 +63,7 @@ WITH u AS ({_usable('dem_')} UNION ALL {_usable('mat_')} UNION ALL {_usable('vag
 labels AS (SELECT DISTINCT p, g FROM u),
 keys AS (SELECT DISTINCT cod FROM u WHERE p = 'dem_'),
 cells AS (SELECT p, cod, g, CAST(sum(v) AS BIGINT) AS s FROM u GROUP BY p, cod, g)
-SELECT k.cod, map_from_entries(list({{'k': l.p || CAST(l.g AS VARCHAR), 'v': c.s}})) AS measures
+SELECT k.cod, map_from_entries(list({{'k': l.p || CAST(l.g AS VARCHAR), 'v': c.s}} ORDER BY l.p, l.g)) AS measures
 FROM keys k CROSS JOIN labels l LEFT JOIN cells c ON c.cod = k.cod AND c.p = l.p AND c.g = l.g
 GROUP BY k.cod
 """
