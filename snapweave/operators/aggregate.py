@@ -3,7 +3,8 @@
 All of them aggregate partially before the shuffle, so a key holding a large
 share of the rows sends one partial row per map task rather than all its rows.
 The one exception is ``collect_ordered``, whose result is the full list of a key's
-values by definition.
+values by definition; it sorts in position chunks on many tasks and only
+concatenates per key.
 """
 
 from __future__ import annotations
