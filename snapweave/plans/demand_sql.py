@@ -5,11 +5,10 @@ as views under their export names. It is written for clarity, not speed: the
 pivots enumerate every school and label explicitly.
 """
 
-# Texts that mean "missing" in a text export (see snapweave.functions.coerce).
-NULL_TOKENS_SQL = (
-    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
-    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
-)
+from snapweave.functions.coerce import NULL_TOKENS
+
+# The null tokens as a SQL list.
+NULL_TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
 
 def _integral(col: str, dtype: str) -> str:
