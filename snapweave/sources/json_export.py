@@ -5,6 +5,11 @@ record is the newest status, for example). The reader keeps each record's
 position in the array. A JSON document cannot be split, so each file is parsed
 by one task; a folder of several documents is parsed in parallel, one task per
 file, and numbered as if the files (in name order) were one array.
+
+The per-file offsets are one row per file, so up to ``MAX_BROADCAST_FILES``
+files they are broadcast to the tasks holding the documents and the document
+text is never shuffled; above that the offsets join by file name through a
+shuffle instead.
 """
 
 from __future__ import annotations
@@ -15,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# Largest file count whose offsets table (file path and one long per file) is
+# broadcast; at a few hundred bytes per row this stays in the tens of megabytes.
+MAX_BROADCAST_FILES = 100_000
+
 
 def read_json_array(spark: SparkSession, path: str, fields: Sequence[str], what: str = "export") -> DataFrame:
     """``(position, *fields)``: one row per array element, text fields verbatim.
@@ -37,6 +46,8 @@ def read_json_array(spark: SparkSession, path: str, fields: Sequence[str], what:
     lengths = docs.select("_file", F.coalesce(F.json_array_length(text), F.lit(0)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = lengths.select("_file", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
+    if len(docs.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     exploded = docs.join(offsets, on="_file").select(
         "_offset", F.posexplode(checked).alias("position", "r")
     )

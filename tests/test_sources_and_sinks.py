@@ -195,3 +195,30 @@ def test_csv_header_with_byte_order_mark(spark, scratch):
     folder = f"{scratch}/demand"
     _write(f"{folder}/a.csv", "\ufeffcd_unidade_educacao,cd_serie_ensino,count\n101,1,2\n")
     assert [tuple(r) for r in ingest.scan_demand_export(spark, folder).collect()] == [(101, 1, 2)]
+
+
+def _json_folder(scratch: str) -> str:
+    _write(f"{scratch}/fresh/b.json", '[{"dt_status_solicitacao": "b0"}, {"dt_status_solicitacao": "b1"}]')
+    _write(f"{scratch}/fresh/a.json", '[{"dt_status_solicitacao": "a0"}]')
+    return f"{scratch}/fresh"
+
+
+def test_json_documents_are_not_shuffled(spark, scratch, capsys):
+    ingest.scan_freshness_export(spark, _json_folder(scratch)).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_json_offsets_join_without_broadcast_above_the_file_bound(spark, scratch, monkeypatch, capsys):
+    from snapweave.sources import json_export
+
+    monkeypatch.setattr(json_export, "MAX_BROADCAST_FILES", 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ingest.scan_freshness_export(spark, _json_folder(scratch))
+        df.explain(mode="formatted")
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+        assert sorted(tuple(r) for r in df.collect()) == [(0, "a0"), (1, "b0"), (2, "b1")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
