@@ -8,7 +8,7 @@ hold the same text and the documents are not recomputed.
 
 Run from the command line::
 
-    python -m snapweave.plans.publish --tables DIR --dest URI [--shards N]
+    python -m snapweave.plans.publish --tables DIR --dest URI [--shards N|auto]
 """
 
 from __future__ import annotations
@@ -181,7 +181,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Publish the demand document and the school map.")
     parser.add_argument("--tables", required=True, help="folder holding the landed exports as <name>.parquet")
     parser.add_argument("--dest", required=True, help="destination folder or URI for the published documents")
-    parser.add_argument("--shards", default="1", help="shards per document, or 'auto' (default 1)")
+    parser.add_argument(
+        "--shards", default="auto", help="shards per document, or 'auto' to size them by --shard-mb (default auto)"
+    )
     parser.add_argument("--shard-mb", type=int, default=64, help="target shard size in MB for --shards auto")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")

@@ -42,3 +42,13 @@ def test_ingest_then_publish(scratch):
     assert demand == DEMAND_DOC
     features = [f for shard in (0, 1) for f in _read_gzip(site / "doc=schools" / f"shard={shard}")["features"]]
     assert sorted(features, key=lambda f: f["properties"]["cod"]) == SCHOOL_MAP["features"]
+
+
+def test_publish_sizes_shards_by_default(scratch):
+    raw = _write_raw(f"{scratch}/raw", RAW)
+    _run("snapweave.plans.ingest", "--raw", raw, "--tables", f"{scratch}/tables")
+    log = _run("snapweave.plans.publish", "--tables", f"{scratch}/tables", "--dest", f"{scratch}/site")
+    assert "Published 1 shard(s)" in log
+    site = Path(scratch) / "site" / "gzip"
+    assert _read_gzip(site / "doc=demand" / "shard=0") == DEMAND_DOC
+    assert _read_gzip(site / "doc=schools" / "shard=0") == SCHOOL_MAP
