@@ -37,6 +37,11 @@ MAX_PROBE_JOBS = 2_000
 # Header jobs in flight at once.
 PROBE_THREADS = 16
 
+# Largest number of file splits whose offsets table (file path and three longs per
+# split) is broadcast when numbering rows in export order; above it, the rows join
+# the offsets through a shuffle.
+MAX_BROADCAST_SPLITS = 100_000
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false", "mode": "FAILFAST"}
 
 
@@ -108,10 +113,18 @@ def add_positions(rows: DataFrame, name: str = "seq") -> DataFrame:
     position is that plus its offset within the split. Only the per-split table
     is ordered in one task, never the rows themselves. Ids are recomputed
     identically if a task is retried, since the split layout does not change.
+
+    The per-split table is broadcast when the number of splits is provably at
+    most ``MAX_BROADCAST_SPLITS``, so the rows are not shuffled. The bound needs
+    no data: a file yields whole splits of the largest split size, each alone in
+    its scan partition, plus at most one shorter tail split, so there are at
+    most as many splits as scan partitions plus files.
     """
     splits = rows.groupBy(*_SPLIT).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bases = splits.select(*_SPLIT, "_first", (F.sum("_rows").over(running) - F.col("_rows")).alias("_base"))
+    if rows.rdd.getNumPartitions() + len(rows.inputFiles()) <= MAX_BROADCAST_SPLITS:
+        bases = F.broadcast(bases)
     positioned = rows.join(bases, on=list(_SPLIT), how="inner")
     keep = [c for c in rows.columns if c not in ("_file", "_start", "_id")]
     return positioned.select(

@@ -84,3 +84,44 @@ def test_positions_hold_across_splits_of_a_large_file(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert (bad, total) == (0, 60_000)
+
+
+def test_split_count_stays_within_the_broadcast_bound(spark, scratch):
+    from snapweave.sources.csv_export import _with_split_ids
+
+    lines = "".join(f"{i},{'x' * 40}\n" for i in range(20_000))
+    raw = _write_raw(f"{scratch}/raw", {"big/a.csv": "n,pad\n" + lines, "big/b.csv": "n,pad\n1,x\n", "big/c.csv": "n,pad\n" + lines})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024))
+    try:
+        scan = spark.read.options(header="true").csv(f"{raw}/big")
+        rows = _with_split_ids(scan, ["n"])
+        splits = rows.select("_file", "_start").distinct().count()
+        bound = rows.rdd.getNumPartitions() + len(rows.inputFiles())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert 3 < splits <= bound
+
+
+def test_export_positions_do_not_shuffle_the_rows(spark, scratch, capsys):
+    raw = _write_raw(f"{scratch}/raw", {"c/part-a.csv": "num\na0\na1\n", "c/part-b.csv": "num\nb0\n"})
+    read_csv_export(spark, f"{raw}/c", ["num"], position="seq").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_positions_join_through_a_shuffle_above_the_split_bound(spark, scratch, monkeypatch):
+    from snapweave.sources import csv_export
+
+    monkeypatch.setattr(csv_export, "MAX_BROADCAST_SPLITS", 1)
+    lines = "".join(f"{i},{'x' * 40}\n" for i in range(30_000))
+    raw = _write_raw(f"{scratch}/raw", {"big/export.csv": "n,pad\n" + lines})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_csv_export(spark, f"{raw}/big", ["n"], position="seq")
+        bad = df.where("CAST(n AS BIGINT) <> seq").count()
+        total = df.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert (bad, total) == (0, 30_000)
