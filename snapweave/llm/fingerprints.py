@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, LongType
 
 from snapweave.llm.words import distinct_sets, slabs
 
@@ -22,7 +23,7 @@ SIZE = 128
 RANGE = float(2**63)
 
 
-@arrow_udf("array<bigint>")
+@arrow_udf(ArrayType(LongType()))
 def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of a text; null and empty texts have the empty one."""
     for batch in texts:
