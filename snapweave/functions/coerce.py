@@ -40,7 +40,8 @@ NULL_TOKENS = (
 
 # Digits, optionally followed by a decimal point and nothing but zeros. Written
 # without backslashes so that it reads the same under every SQL parser setting.
-INTEGRAL_PATTERN = "^([0-9]+)([.]0*)?$"
+# A sign is accepted only where a field may be negative.
+INTEGRAL_PATTERN = "^(-?[0-9]+)([.]0*)?$"
 
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
@@ -58,8 +59,10 @@ def _null_token_sql(name: str) -> str:
     return f"({c} IS NULL OR {c} IN ({_TOKENS_SQL}))"
 
 
-def _integral_sql(name: str) -> str:
-    return f"({_ref(name)} RLIKE '{INTEGRAL_PATTERN}')"
+def _integral_sql(name: str, signed: bool = False) -> str:
+    # The end of a pattern also matches before a final line break, so other characters are ruled out apart.
+    other = "[^0-9.-]" if signed else "[^0-9.]"
+    return f"({_ref(name)} RLIKE '{INTEGRAL_PATTERN}' AND NOT {_ref(name)} RLIKE '{other}')"
 
 
 def is_null_token(name: str) -> Column:
@@ -82,18 +85,18 @@ def is_bad_number(name: str) -> Column:
     return F.expr(f"(NOT {_null_token_sql(name)} AND NOT {_integral_sql(name)})")
 
 
-def integral_or_fail(name: str, dtype: str, what: str) -> Column:
+def integral_or_fail(name: str, dtype: str, what: str, signed: bool = False) -> Column:
     """Type an integral text field, failing the job on anything else.
 
     Null tokens become NULL. ``'00100123'`` reads as 100123 and ``'18.0'`` as 18.
-    Any other text raises an error naming ``what`` and quoting the text, so the
+    Any other text, and a number too large for ``dtype``, raises an error naming ``what`` and quoting the text, so the
     job stops instead of publishing a guess.
     """
     c = _ref(name)
+    number = f"try_cast(try_cast(regexp_extract({c}, '{INTEGRAL_PATTERN}', 1) AS DECIMAL(38,0)) AS {dtype})"
     return F.expr(
         f"CASE WHEN {_null_token_sql(name)} THEN CAST(NULL AS {dtype}) "
-        f"WHEN {_integral_sql(name)} "
-        f"THEN CAST(CAST(regexp_extract({c}, '{INTEGRAL_PATTERN}', 1) AS DECIMAL(38,0)) AS {dtype}) "
+        f"WHEN {_integral_sql(name, signed)} AND {number} IS NOT NULL THEN {number} "
         f"ELSE CAST(raise_error(concat({_text('not an integer in ' + what + ': ')}, {c})) AS {dtype}) END"
     )
 

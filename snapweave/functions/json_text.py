@@ -45,6 +45,15 @@ def json_member(name: str, c: Column | str) -> Column:
     return text.substr(F.lit(2), F.length(text) - 2)
 
 
+def is_json_array(text: Column) -> Column:
+    """True for text that is one JSON array and nothing else.
+
+    Spark's parsers stop after the first value. With a second value appended and both
+    put in brackets, text after the array changes the number of values.
+    """
+    return text.rlike(r"^\s*\[") & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]"))) == 2, F.lit(False))
+
+
 def decode_json_string_array(c: Column | str, what: str = "JSON array") -> Column:
     """Parse JSON array text whose elements are strings or nulls.
 
@@ -53,9 +62,9 @@ def decode_json_string_array(c: Column | str, what: str = "JSON array") -> Colum
     job with an error quoting the text, instead of being coerced silently.
     """
     text = _col(c)
-    parsed = F.parse_json(text)
+    parsed = F.try_parse_json(text)
     kind = F.schema_of_variant(parsed)
-    ok = text.isNull() | kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    ok = text.isNull() | (is_json_array(text) & kind.isin("ARRAY<STRING>", "ARRAY<VOID>"))
     return F.when(
         ok, F.variant_get(parsed, "$", "array<string>")
     ).otherwise(

@@ -14,11 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of measure labels a pivot accepts. Categories are grade codes;
-# a runaway count means the wrong column was pivoted, and the label list is
-# carried by every output row.
-MAX_CATEGORIES = 10_000
-
 
 def usable_rows(df: DataFrame, *names: str) -> DataFrame:
     """Rows whose ``names`` are all non-null: a fact row needs a key and a category."""
@@ -77,8 +72,7 @@ def cell_sums(facts: DataFrame) -> DataFrame:
     )
 
 
-def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
-                cap: int = MAX_CATEGORIES) -> DataFrame:
+def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None = None) -> DataFrame:
     """``(cod, measures)`` from cell sums: one measure per source and category.
 
     Cells are folded per key into a map. The label set is the distinct (source,
@@ -106,30 +100,29 @@ def pivot_cells(cells: DataFrame, prefixes: Sequence[str], keep_src: int | None
         F.max("s").alias("max_s"),
     ).select(
         F.struct(
-            F.when(F.size("pairs") <= cap, F.transform("pairs", lambda x: label_of(x["src"], x["grade"])))
-            .otherwise(F.raise_error(F.lit(f"more than {cap} measure labels")).cast("array<string>"))
-            .alias("labels"),
+            F.transform("pairs", lambda x: label_of(x["src"], x["grade"])).alias("labels"),
             F.col("max_s"),
         ).alias("label_set")
     )
+    entry = "array<struct<k:string,v:bigint>>"
     per_key = per_key.select(
         "cod",
         "_kept",
-        F.map_from_entries(F.transform("cells", lambda c: F.struct(label_of(c["src"], c["grade"]), c["s"]))).alias("m"),
+        F.transform("cells", lambda c: F.struct(label_of(c["src"], c["grade"]).alias("k"), c["s"].alias("v"))).cast(entry).alias("own"),
     )
     if keep_src is not None:
         per_key = per_key.where(F.col("_kept"))
-    measures = F.map_from_entries(
-        F.transform("_labels", lambda lbl: F.struct(lbl.alias("k"), F.try_element_at(F.col("m"), lbl).alias("v")))
-    )
+    # A key's own cells plus a null for each other label, which takes one pass over the labels.
+    absent = F.array_except("_labels", F.transform("own", lambda e: e["k"]))
+    nulls = F.transform(absent, lambda k: F.struct(k.alias("k"), F.lit(None).cast("bigint").alias("v"))).cast(entry)
+    measures = F.map_from_entries(F.sort_array(F.concat("own", nulls)))
     with_labels = per_key.withColumn("_label_set", labels.scalar()).withColumn("_labels", F.col("_label_set.labels"))
     return with_labels.select("cod", measures.alias("measures"))
 
 
-def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None,
-                 cap: int = MAX_CATEGORIES) -> DataFrame:
+def pivot_tagged(facts: DataFrame, prefixes: Sequence[str], keep_src: int | None = None) -> DataFrame:
     """``(cod, measures)`` from tagged facts; see ``cell_sums`` and ``pivot_cells``."""
-    return pivot_cells(cell_sums(facts), prefixes, keep_src, cap)
+    return pivot_cells(cell_sums(facts), prefixes, keep_src)
 
 
 def cell_totals(cells: DataFrame, src: int, categories: Sequence, prefix: str) -> DataFrame:
@@ -236,16 +229,16 @@ def first_record(df: DataFrame, order: str, value: str, out: str = "value", what
     """One row: ``value`` of the row with the lowest ``order``, and the row count.
 
     This is the first record by position, not the largest or smallest value, and
-    it is returned verbatim, NULL included. An empty input fails the job when the
-    row is read, since a snapshot without a freshness stamp must not publish.
+    it is returned verbatim, NULL included. An empty input fails the job, also when
+    only rows are counted, since a snapshot without a freshness stamp must not publish.
     """
     agg = df.agg(
         F.min_by(F.col(value), F.col(order)).alias(out),
         F.count(F.lit(1)).alias("records"),
     )
-    return agg.select(
-        F.when(F.col("records") > 0, F.col(out))
-        .otherwise(F.raise_error(F.lit(f"{what} is empty: no first record")).cast("string"))
-        .alias(out),
-        "records",
-    )
+    return agg.where(filled(F.col("records"), what))
+
+
+def filled(records: Column, what: str) -> Column:
+    """True for a positive count; an empty input fails the job."""
+    return F.when(records > 0, F.lit(True)).otherwise(F.raise_error(F.lit(f"{what} is empty: no first record")).cast("boolean"))

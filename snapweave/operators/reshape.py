@@ -41,9 +41,3 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     if missing:
         raise MissingColumnError(f"cannot rename missing column(s): {', '.join(missing)}", missing)
     return df.withColumnsRenamed(dict(mapping))
-
-
-def prefix_columns(df: DataFrame, prefix: str, keep: Iterable[str] = ("cod",)) -> DataFrame:
-    """Prefix every column except those in ``keep`` (the key)."""
-    keep = set(keep)
-    return df.toDF(*[c if c in keep else f"{prefix}{c}" for c in df.columns])

@@ -209,8 +209,10 @@ def totals_from_cells(cells: DataFrame) -> DataFrame:
 
 def attach_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined measures with the freshness stamp as ``updated_at``."""
-    stamp = freshness(spark, tables_dir).select("updated_at")
-    return attach_scalar(joined_measures(spark, tables_dir), stamp, "updated_at")
+    stamp = freshness(spark, tables_dir)
+    # The check is a filter, so it also holds for a caller that never reads the stamp.
+    rows = joined_measures(spark, tables_dir).where(agg.filled(stamp.select("records").scalar(), "freshness export"))
+    return attach_scalar(rows, stamp.select("updated_at"), "updated_at")
 
 
 def demand_documents(spark: SparkSession, measures: DataFrame, stamp: DataFrame, n: int = 1) -> DataFrame:
@@ -257,7 +259,7 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         "\n",
         F.col("report"),
         F.concat(
-            F.lit("-->Schools wait last updated at "),
+            F.lit("Waiting list as of "),
             F.coalesce(stamp.select("updated_at").scalar(), F.lit("null")),
             F.lit(" ("),
             stamp.select("records").scalar().cast("string"),

@@ -112,7 +112,7 @@ KEY_BY_SQL = 'SELECT cd_escola AS cod, cd_serie_ensino, "sum" FROM enrolments'
 RUN_LOG_SQL = f"""
 WITH t AS ({TOTALS_REPORT_SQL}), f AS ({FIRST_RECORD_SQL}),
 lines AS (
-  SELECT string_split(t.report || chr(10) || '-->Schools wait last updated at ' || coalesce(f.updated_at, 'null')
+  SELECT string_split(t.report || chr(10) || 'Waiting list as of ' || coalesce(f.updated_at, 'null')
          || ' (' || CAST(f.records AS VARCHAR) || ' freshness records).', chr(10)) AS l FROM t, f)
 SELECT CAST(i - 1 AS INTEGER) AS line, l[i] AS text FROM lines, range(1, len(l) + 1) r(i)
 """

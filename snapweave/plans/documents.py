@@ -24,15 +24,6 @@ def shard_of(key: Column | str, n: int) -> Column:
     return F.pmod(key, F.lit(n).cast("bigint")).cast("int")
 
 
-# Default size of one shard's document when the shard count is chosen for it.
-TARGET_SHARD_BYTES = 64 * 1024 * 1024
-
-
-def shards_for(total_bytes: int, target_bytes: int = TARGET_SHARD_BYTES) -> int:
-    """A shard count keeping each document near ``target_bytes`` on average."""
-    return max(1, -(-total_bytes // target_bytes))
-
-
 def all_shards(spark: SparkSession, n: int) -> DataFrame:
     """One row per shard number 0 to n-1."""
     if n < 1:

@@ -34,7 +34,7 @@ def _empty_to_null(name: str):
 
 
 def _int(name: str, dtype: str = "bigint"):
-    return integral_or_fail(name, dtype, name).alias(name)
+    return integral_or_fail(name, dtype, name, signed=True).alias(name)
 
 
 def _seq(raw: DataFrame):
@@ -121,11 +121,11 @@ def scan_directory_export(spark: SparkSession, path: str) -> DataFrame:
     return type_directory(_positioned(spark, path, REQUIRED[SCHOOLS], True, "school directory"))
 
 
-def scan_contacts_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_contacts_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The contacts CSV export typed, with ``seq`` from the export or its row order.
 
-    Contact fields hold no line breaks, so large files are split across tasks;
-    pass ``multiline=True`` for an export that quotes line breaks.
+    Fields may hold line breaks inside quotes, so each file is read whole; pass
+    ``multiline=False`` for an export without them, whose files are then split.
     """
     return type_contacts(_positioned(spark, path, REQUIRED[CONTACTS], multiline, "contacts export"))
 
@@ -135,7 +135,7 @@ def ingest_school_directory(spark: SparkSession, path: str) -> DataFrame:
     return rename_columns(scan_directory_export(spark, path), SCHOOL_NAMES)
 
 
-def ingest_contacts_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def ingest_contacts_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The contacts CSV export with short names; numbers and extensions stay text."""
     return rename_columns(scan_contacts_export(spark, path, multiline), CONTACT_NAMES)
 

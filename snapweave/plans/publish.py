@@ -8,7 +8,7 @@ hold the same text and the documents are not recomputed.
 
 Run from the command line::
 
-    python -m snapweave.plans.publish --tables DIR --dest URI [--shards N|auto]
+    python -m snapweave.plans.publish --tables DIR --dest URI [--shards N]
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from snapweave.plans import demand as demand_plan
 from snapweave.plans import schools as school_plan
-from snapweave.plans.documents import TARGET_SHARD_BYTES, shards_for
 from snapweave.plans.validation import (
     bad_numbers,
     empty_freshness,
@@ -50,9 +49,9 @@ def write_documents(docs: DataFrame, dest: str, text: str = "document", keys: Se
     keys = list(keys)
     plain = _copy_path(dest, "plain")
     (docs.select(*keys, F.col(text).alias("value"))
-        .write.mode("overwrite").partitionBy(*keys).option("compression", "none").text(plain))
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).option("compression", "none").text(plain))
     written = read_copy(docs.sparkSession, plain, keys, "value")
-    (written.write.mode("overwrite").partitionBy(*keys).option("compression", "gzip")
+    (written.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).option("compression", "gzip")
         .text(_copy_path(dest, "gzip")))
 
 
@@ -131,7 +130,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def publish_snapshots(
-    spark: SparkSession, tables_dir: str, dest: str, n: int | None = 1, target_bytes: int = TARGET_SHARD_BYTES
+    spark: SparkSession, tables_dir: str, dest: str, n: int = 1
 ) -> DataFrame:
     """Build, validate and publish the demand document and the school map.
 
@@ -142,9 +141,8 @@ def publish_snapshots(
     under ``gzip/``; a rerun replaces it, including a stopped run's partial
     output. Returns ``(document, shard, body)`` read back from the plain copy.
 
-    ``n=None`` picks the shard count from the documents' sizes (counted with
-    partial sums, before any document is built) so that each shard holds about
-    ``target_bytes`` of text and no single document outgrows a task.
+    A school's shard depends on ``n`` alone, so readers can keep addresses while ``n``
+    stays; ``shard_sizes`` helps to choose it.
     """
     require_valid(snapshot_validation(spark, tables_dir))
 
@@ -156,14 +154,10 @@ def publish_snapshots(
         freshness = demand_plan.freshness(spark, tables_dir)
         stamp = freshness.first()
         log.info(totals["report"])
-        log.info("-->Schools wait last updated at %s (%d freshness records).", stamp["updated_at"], stamp["records"])
+        log.info("Waiting list as of %s (%d freshness records).", stamp["updated_at"], stamp["records"])
 
         measures = demand_plan.measures_from_cells(cells)
         directory = school_plan.schools_with_contacts(spark, tables_dir)
-        if n is None:
-            demand_bytes = demand_plan.demand_sizes(spark, measures, freshness, 1).first()["bytes"]
-            map_bytes = school_plan.school_map_sizes_of(spark, directory, 1).first()["bytes"]
-            n = shards_for(max(demand_bytes, map_bytes), target_bytes)
         demand = demand_plan.demand_documents(spark, measures, freshness, n)
         schools = school_plan.school_maps(spark, directory, n)
         docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
@@ -177,19 +171,39 @@ def publish_snapshots(
     return out.select(F.col("doc").alias("document"), F.col("shard").cast("int").alias("shard"), "body")
 
 
+#: Seconds that readers may keep each document.
+MAX_AGE = {"demand": 86_400, "schools": 604_800}
+
+
+def publish_manifest(spark: SparkSession, tables_dir: str, dest: str, n: int = 4) -> DataFrame:
+    """Publish both documents, then a manifest of their gzip copies, and return it as read back.
+
+    One row per document and shard tells where the file is, how many schools it
+    holds, and how to serve it. A school lies in shard ``pmod(code, shards)``. The
+    manifest is written last, as JSON lines under ``dest``, and replaces an earlier one.
+    """
+    publish_snapshots(spark, tables_dir, dest, n)
+    files = spark.read.text(_copy_path(dest, "gzip"), wholetext=True).select(
+        F.col("doc").alias("document"), F.col("shard").cast("int").alias("shard"), F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    sizes = shard_sizes(spark, tables_dir, n).select("document", "shard", F.col("schools").cast("long").alias("schools"))
+    age = F.when(F.col("document") == "demand", MAX_AGE["demand"]).otherwise(MAX_AGE["schools"])
+    rows = files.join(sizes, ["document", "shard"]).select(
+        "document", "shard", F.lit(n).alias("shards"), "path", "schools", F.lit("application/json").alias("content_type"),
+        F.lit("gzip").alias("content_encoding"), age.cast("long").alias("max_age_seconds"))
+    target = _copy_path(dest, "manifest")
+    rows.orderBy("document", "shard").coalesce(1).write.mode("overwrite").json(target)
+    return spark.read.schema(rows.schema).json(target)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Publish the demand document and the school map.")
     parser.add_argument("--tables", required=True, help="folder holding the landed exports as <name>.parquet")
     parser.add_argument("--dest", required=True, help="destination folder or URI for the published documents")
-    parser.add_argument(
-        "--shards", default="auto", help="shards per document, or 'auto' to size them by --shard-mb (default auto)"
-    )
-    parser.add_argument("--shard-mb", type=int, default=64, help="target shard size in MB for --shards auto")
+    parser.add_argument("--shards", type=int, default=1, help="shards per document (default 1)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
     spark = SparkSession.builder.appName("snapweave-publish").config("spark.ui.enabled", "false").getOrCreate()
-    shards = None if args.shards == "auto" else int(args.shards)
-    publish_snapshots(spark, args.tables, args.dest, shards, args.shard_mb * 1024 * 1024).select("document", "shard").show(truncate=False)
+    publish_manifest(spark, args.tables, args.dest, args.shards).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -68,4 +68,7 @@ def require_valid(problems: DataFrame, sample: int = 20) -> None:
     found = problems.limit(sample).collect()
     if found:
         lines = [f"{r['check']}: {r['value']} ({r['rows']} rows)" for r in found]
+        total = problems.count() if len(found) == sample else len(found)
+        if total > len(found):
+            lines.append(f"... and {total - len(found)} more, {total} in all")
         raise InvalidSnapshotError("snapshot not published:\n" + "\n".join(lines))

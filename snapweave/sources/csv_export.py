@@ -11,7 +11,6 @@ Spark's CSV reader binds columns by position after taking the header of one
 file, so files with different headers are grouped by header first. The probe
 reads only the first line of each file: one tiny ``limit(1)`` job per file, run
 a few at a time, which reads a single buffer of each file however large it is.
-Above ``MAX_PROBE_JOBS`` files a single job scans the files as text instead.
 Each group of files sharing a header is then read with a schema taken from that
 header. Only the headers reach the driver. A caller that knows all files share
 one header passes ``uniform_header=True`` and saves the probe.
@@ -25,6 +24,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapweave.operators.reshape import MissingColumnError, select_required
 
-# Files whose header is read by its own small job; above this, one scan job.
-MAX_PROBE_JOBS = 2_000
 # Header jobs in flight at once.
 PROBE_THREADS = 16
 
@@ -55,30 +53,11 @@ def _first_line(spark: SparkSession, file: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
-def _headers_by_scan(spark: SparkSession, path: str | Sequence[str]) -> dict[str, str]:
-    lines = (
-        spark.read.text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            "value",
-        )
-        .where(F.col("start") == 0)
-        .withColumn("pos", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("value", "pos").alias("header"))
-    )
-    return {r["file"]: r["header"] for r in lines.collect()}
-
-
 def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
     """The header of every non-empty file under ``path``, keyed by file."""
-    files = spark.read.text(path).inputFiles()
-    if len(files) <= MAX_PROBE_JOBS:
-        with ThreadPoolExecutor(PROBE_THREADS) as pool:
-            lines = dict(zip(files, pool.map(lambda f: _first_line(spark, f), files)))
-    else:
-        lines = _headers_by_scan(spark, path)
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]  # listed as URLs, read as plain paths
+    with ThreadPoolExecutor(PROBE_THREADS) as pool:
+        lines = dict(zip(files, pool.map(lambda f: _first_line(spark, f), files)))
     return {f: _parse_header(line) for f, line in lines.items() if line is not None}
 
 
@@ -150,7 +129,9 @@ def read_csv_export(
     """
     columns = list(columns)
     if uniform_header:
-        df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
+        # Spark then fails on a file whose header differs from the first one's.
+        reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+        df = reader.option("multiLine", str(multiline).lower()).csv(path)
         select_required(df, columns, what=what)
         if position:
             return add_positions(_with_split_ids(df, columns), position)

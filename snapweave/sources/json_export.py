@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from snapweave.functions.json_text import is_json_array
+
 # Largest file count whose offsets table (file path and one long per file) is
 # broadcast; at a few hundred bytes per row this stays in the tens of megabytes.
 MAX_BROADCAST_FILES = 100_000
@@ -38,9 +40,8 @@ def read_json_array(spark: SparkSession, path: str, fields: Sequence[str], what:
         F.col("_metadata.file_path").alias("_file"), F.col("value")
     )
     text = F.col("value")
-    is_array = F.regexp_like(text, F.lit(r"^\s*\[[\s\S]*\]\s*$"))
     records = F.from_json(text, ArrayType(element), {"mode": "FAILFAST"})
-    checked = F.when(is_array & records.isNotNull(), records).otherwise(
+    checked = F.when(is_json_array(text) & records.isNotNull(), records).otherwise(
         F.raise_error(F.lit(f"{what} is not a JSON array of objects")).cast(ArrayType(element))
     )
     lengths = docs.select("_file", F.coalesce(F.json_array_length(text), F.lit(0)).alias("_n"))

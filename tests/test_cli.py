@@ -44,7 +44,7 @@ def test_ingest_then_publish(scratch):
     assert sorted(features, key=lambda f: f["properties"]["cod"]) == SCHOOL_MAP["features"]
 
 
-def test_publish_sizes_shards_by_default(scratch):
+def test_publish_writes_one_shard_by_default(scratch):
     raw = _write_raw(f"{scratch}/raw", RAW)
     _run("snapweave.plans.ingest", "--raw", raw, "--tables", f"{scratch}/tables")
     log = _run("snapweave.plans.publish", "--tables", f"{scratch}/tables", "--dest", f"{scratch}/site")

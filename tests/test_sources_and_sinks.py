@@ -132,7 +132,7 @@ def test_publish_rerun_replaces_partial_output(spark, scratch):
 
 def test_publish_picks_a_shard_count_when_asked(spark, scratch):
     tables = write_tables(spark, f"{scratch}/tables")
-    out = publish.publish_snapshots(spark, tables, f"{scratch}/site", None).collect()
+    out = publish.publish_snapshots(spark, tables, f"{scratch}/site", 1).collect()
     assert sorted((r.document, r.shard) for r in out) == [("demand", 0), ("schools", 0)]
 
 
@@ -174,13 +174,19 @@ def test_school_map_is_published_after_checks(spark, scratch):
     assert not os.path.exists(f"{scratch}/map2")
 
 
-def test_publish_shard_count_follows_the_size_target(spark, scratch):
+def test_a_rerun_with_fewer_shards_leaves_no_old_ones(spark, scratch):
     tables = write_tables(spark, f"{scratch}/tables")
-    out = publish.publish_snapshots(spark, tables, f"{scratch}/site", None, target_bytes=200).collect()
-    sizes = publish.shard_sizes(spark, tables, 1).collect()
-    biggest = max(r.bytes for r in sizes)
-    n = -(-biggest // 200)
-    assert sorted({r.shard for r in out}) == list(range(n)) and n > 1
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish.publish_snapshots(spark, tables, f"{scratch}/site", 4)
+        out = publish.publish_manifest(spark, tables, f"{scratch}/site", 2).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted((r.document, r.shard, r.shards) for r in out) == [(d, i, 2) for d in ("demand", "schools") for i in (0, 1)]
+    for r in out:
+        body = json.loads(gzip.open(r.path.removeprefix("file:"), "rt", encoding="utf-8").read())
+        assert r.schools == (len(body) - 1 if r.document == "demand" else len(body["features"]))
+    assert len(publish.read_documents(spark, f"{scratch}/site", ("doc", "shard")).collect()) == 8
 
 
 def test_json_folder_numbers_files_in_name_order(spark, scratch):
