@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,8 +100,9 @@ def _indexed(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterato
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, sets in _sets(batches):
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "runs"])
+    for _, sets in _sets(batches):
+        sets = [x for x in sets if len(x)]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_name, sets), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "runs"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +116,62 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _near(rows: pa.Table) -> pa.Table:
-    """Pairs of one key's members (of one block, or of two) that lie in different components and may be alike."""
-    left, right = (rows.filter(pa.compute.equal(rows["side"], s)) for s in (0, 1))
-    if not right.num_rows:
-        right = left
-    found = [np.empty((2, 0), np.int64)]
-    node, label, size = (np.asarray(right[c]) for c in ("node", "label", "size"))
-    bits = np.frombuffer(b"".join(right["bits"].to_pylist()), np.uint64).reshape(-1, 8)
-    for a, own, n, mine in zip(*(left[c].to_pylist() for c in ("node", "label", "size", "bits")), strict=True):
-        some = np.flatnonzero((label != own) & (9 * np.abs(size - n) <= size + n))
-        differ = np.bitwise_count(bits[some] ^ np.frombuffer(mine, np.uint64)).sum(axis=1, dtype=np.int64)
-        some = some[9 * differ <= size[some] + n]
-        found.append(np.stack([np.minimum(node[some], a), np.maximum(node[some], a)]))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+def _may_be_alike(size: np.ndarray, bits: np.ndarray, other_size: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """False where sizes or parities prove that two sets are less than 80 % alike."""
+    most = size + other_size
+    differ = np.bitwise_count(bits ^ other_bits).sum(axis=1, dtype=np.int64)
+    return (9 * np.abs(size - other_size) <= most) & (9 * differ <= most)
+
+
+def _parities(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 8)
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = _may_be_alike(np.asarray(batch.column(2)), _parities(batch.column(3)), np.asarray(batch.column(4)), _parities(batch.column(5)))
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of members of one key, in one block or two, that lie in different components and may be alike.
+
+    Rows are sorted by group. Each is compared with the next one, the one after that,
+    and so on, for all groups at once and as far as the longest group goes.
+    """
+    rest = None
+    for batch in _closed(batches):
+        parts = [t for t in (rest, batch) if t is not None and t.num_rows]
+        if not parts:
+            continue
+        table = pa.concat_tables(parts)
+        run, i, j = (np.asarray(table[c]) for c in ("run", "i", "j"))
+        new = np.concatenate([[True], (run[1:] != run[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])])
+        end = table.num_rows if batch is None else int(np.flatnonzero(new)[-1])
+        rest = table.slice(end)
+        if not end:
+            continue
+        group = np.cumsum(new)[:end]
+        node, label, size, side = (np.asarray(table[c])[:end] for c in ("node", "label", "size", "side"))
+        bits, across = _parities(table["bits"].slice(0, end)), (i != j)[:end]
+        a, step = np.arange(end), 1
+        while True:
+            a = a[a + step < end]
+            a = a[group[a] == group[a + step]]
+            if not len(a):
+                break
+            x = a[(label[a] != label[a + step]) & (~across[a] | (side[a] != side[a + step]))]
+            y = x + step
+            some = _may_be_alike(size[x], bits[x], size[y], bits[y])
+            x, y, step = node[x[some]], node[y[some]], step + 1
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+
+def _closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | None]:
+    """The batches as tables, then None for the end."""
+    for batch in batches:
+        yield pa.Table.from_batches([batch])
+    yield None
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,16 +195,18 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     postings = stored(keys.join(stored(shared.select("run", "first"), "shared-runs"), "run").distinct(), "postings")
 
     info = nodes.select("node", "size", "bits")
-    wanted = postings.select("node").distinct().join(nodes.select("node", "key"), "node")
-    texts_of = texts.join(wanted, "key").dropDuplicates(["node"]).select("node", "text")
-    runs = stored(texts_of.mapInArrow(_whole, "node long, runs binary"), "runs")
 
     def alike(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key").distinct()
+        rows = texts.join(wanted, texts["key"].eqNullSafe(wanted["key"]), "left_semi")
+        runs = stored(rows.mapInArrow(_whole, "node long, runs binary").dropDuplicates(["node"]), "runs")
         x, y = runs.toDF("a", "x"), runs.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long")
 
     # First each key's members against its first one: that joins most copies of a text.
     stars = postings.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    sized = stars.join(info.toDF("a", "s", "x"), "a").join(info.toDF("b", "t", "y"), "b").select("a", "b", "s", "x", "t", "y")
+    stars = stored(sized.mapInArrow(_possible, "a long, b long"), "first-pairs")
     links = stored(alike(stars), "first-links")
     labels = components(links)
     # Then all members of a key that are still apart.
@@ -176,7 +219,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     grouped = spread.select(
         "run", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
         (F.col("mine") > F.col("other")).cast("int").alias("side"), "node", "label", "size", "bits")
-    pairs = grouped.groupBy("run", "i", "j").applyInArrow(_near, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    grouped = grouped.repartition("run", "i", "j").sortWithinPartitions("run", "i", "j")
+    pairs = grouped.mapInArrow(_near, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     labels = components(links.union(stored(alike(pairs), "other-links")))
 
     named = nodes.select("node", "key").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
