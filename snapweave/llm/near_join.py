@@ -41,9 +41,14 @@ def _name(own: np.ndarray) -> int:
     return int(mixed(np.array([mixed(own + place * np.uint64(0x9E3779B97F4A7C15)).sum()], np.uint64))[0] >> np.uint64(1))
 
 
-def _bits(own: np.ndarray) -> bytes:
-    """512 parities; two sets differ in at least as many runs as in parities."""
-    return np.packbits(np.bincount((own & np.uint64(511)).astype(np.int64), minlength=512) & 1).tobytes()
+def _bits(own: np.ndarray, n: int = 512) -> bytes:
+    """``n`` parities, a power of two; two sets differ in at least as many runs as in parities."""
+    return np.packbits(np.bincount((own & np.uint64(n - 1)).astype(np.int64), minlength=n) & 1).tobytes()
+
+
+def _sketch(own: np.ndarray) -> bytes:
+    """One to two parities per run, enough to rule out nearly every pair that isn't alike."""
+    return _bits(own, max(512, 1 << len(own).bit_length()))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +89,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             rows.column(0), pa.array([len(x) for x in sets], pa.int64()),
             pa.array([_name(x) if len(x) else None for x in sets], pa.int64()), pa.array([_bits(x) for x in sets], pa.binary()),
-        ], ["key", "size", "node", "bits"])
+            pa.array([_sketch(x) for x in sets], pa.binary()),
+        ], ["key", "size", "node", "bits", "sketch"])
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -102,14 +108,26 @@ def _indexed(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterato
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, sets in _sets(batches):
         sets = [x for x in sets if len(x)]
-        yield pa.RecordBatch.from_arrays([pa.array(map(_name, sets), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "runs"])
+        yield pa.RecordBatch.from_arrays([pa.array(map(_name, sets), pa.int64()), pa.array(map(_packed, sets), pa.binary())], ["node", "runs"])
+
+
+def _packed(own: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, by place: those of sorted hashes compress well."""
+    return own.byteswap().view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _unpacked(runs: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(runs.as_buffer(), np.uint8).reshape(6, -1)
+    own = np.zeros((planes.shape[1], 8), np.uint8)
+    own[:, :6] = planes.T
+    return own.view(">u8").ravel().astype(np.uint64)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = np.zeros(batch.num_rows, bool)
         for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            x, y = _unpacked(x), _unpacked(y)
             if 9 * abs(len(x) - len(y)) <= len(x) + len(y):
                 common = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
                 keep[i] = 100 * common >= 80 * (len(x) + len(y) - common)
@@ -133,6 +151,19 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose sketches, the longer one folded to the length of the other, differ little enough."""
+    for batch in batches:
+        most = np.asarray(batch.column(2)) + np.asarray(batch.column(4))
+        differ = np.zeros(batch.num_rows, np.int64)
+        for i, (x, y) in enumerate(zip(batch.column(3), batch.column(5), strict=True)):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            least = min(len(x), len(y))
+            x, y = (np.bitwise_xor.reduce(z.reshape(-1, least), axis=0) for z in (x, y))
+            differ[i] = np.bitwise_count(x ^ y).sum(dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(9 * differ <= most))
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of members of one key, in one block or two, that lie in different components and may be alike.
 
@@ -186,9 +217,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_runs(texts))
-    members = stored(texts.mapInArrow(_members, f"key {kind}, size long, node long, bits binary"), "members")
+    members = stored(texts.mapInArrow(_members, f"key {kind}, size long, node long, bits binary, sketch binary"), "members")
     nodes = stored(members.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits")), "nodes")
+        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "bits", "sketch")]), "nodes")
 
     keys = texts.mapInArrow(lambda rows: _indexed(rows, frequent.value), "run long, node long")
     shared = keys.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
@@ -196,17 +227,22 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     info = nodes.select("node", "size", "bits")
 
+    def both(pairs: DataFrame, column: str) -> DataFrame:
+        x, y = (nodes.select("node", "size", column).toDF(*names) for names in (("a", "s", "x"), ("b", "t", "y")))
+        return pairs.join(x, "a").join(y, "b").select("a", "b", "s", "x", "t", "y")
+
     def alike(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key").distinct()
+        pairs = stored(both(pairs, "sketch").mapInArrow(_close, "a long, b long"), "close-pairs")
+        # Stored, so that Spark knows whether the keys are few enough to meet the texts where these lie.
+        wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key").distinct(), "close-keys")
         rows = texts.join(wanted, texts["key"].eqNullSafe(wanted["key"]), "left_semi")
-        runs = stored(rows.mapInArrow(_whole, "node long, runs binary").dropDuplicates(["node"]), "runs")
+        runs = stored(rows.mapInArrow(_whole, "node long, runs binary"), "runs").dropDuplicates(["node"])
         x, y = runs.toDF("a", "x"), runs.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long")
 
     # First each key's members against its first one: that joins most copies of a text.
     stars = postings.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    sized = stars.join(info.toDF("a", "s", "x"), "a").join(info.toDF("b", "t", "y"), "b").select("a", "b", "s", "x", "t", "y")
-    stars = stored(sized.mapInArrow(_possible, "a long, b long"), "first-pairs")
+    stars = stored(both(stars, "bits").mapInArrow(_possible, "a long, b long"), "first-pairs")
     links = stored(alike(stars), "first-links")
     labels = components(links)
     # Then all members of a key that are still apart.
