@@ -222,7 +222,11 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "bits", "sketch")]), "nodes")
 
     keys = texts.mapInArrow(lambda rows: _indexed(rows, frequent.value), "run long, node long")
-    shared = keys.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    # One of 16 orders decides which member of a key comes first, so that a group with many keys has several first ones.
+    turn = F.shiftleft(F.pmod("run", F.lit(16)), 59)
+    turned = keys.select("run", F.col("node").bitwiseXOR(turn).alias("turned")).groupBy("run")
+    shared = turned.agg(F.min("turned").alias("first"), F.max("turned").alias("last")).where("first < last")
+    shared = shared.withColumn("first", F.col("first").bitwiseXOR(turn))
     postings = stored(keys.join(stored(shared.select("run", "first"), "shared-runs"), "run").distinct(), "postings")
 
     info = nodes.select("node", "size", "bits")
@@ -241,7 +245,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long")
 
     # First each key's members against its first one: that joins most copies of a text.
-    stars = postings.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = postings.where("first <> node").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
     stars = stored(both(stars, "bits").mapInArrow(_possible, "a long, b long"), "first-pairs")
     links = stored(alike(stars), "first-links")
     labels = components(links)
