@@ -16,7 +16,6 @@ same code runs on a laptop and on a cluster. Packages:
 ``functions``  column expressions (number coercion, JSON text, GeoJSON parts)
 ``operators``  DataFrame to DataFrame steps (pivots, totals, ordered lists, joins)
 ``plans``      the queries and end-to-end jobs built from them
-``streaming``  notes on incremental runs (the jobs are batch snapshots)
 """
 
 __version__ = "0.1.0"
