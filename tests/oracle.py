@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 
@@ -26,6 +27,8 @@ def norm(v, parse_json: bool = False):
         return norm(json.loads(v))
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 9)
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)  # as Spark returns them: local time without a zone
     if isinstance(v, dict):
         return ("map", tuple(sorted((str(k), norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapweave.plans import demand, demand_sql, schools, schools_sql, validation, validation_sql
+from snapweave.plans import demand, demand_sql, schools, schools_sql, validation, validation_sql, waiting
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -37,6 +37,7 @@ CASES = {
     "encode_sorted_json": (schools.encode_sorted_json, schools_sql.ENCODE_SORTED_JSON_SQL, ("feature_json",)),
     "snapshot_validation": (validation.snapshot_validation, validation_sql.SNAPSHOT_VALIDATION_SQL, ()),
     "run_log": (demand.run_log, demand_sql.RUN_LOG_SQL, ()),
+    "waiting_since": (waiting.waiting_since, waiting.WAITING_SINCE_SQL, ()),
     "measures_from_cells": (
         lambda spark, t: demand.measures_from_cells(demand.measure_cells(spark, t)), demand_sql.JOIN_MEASURES_SQL, ()
     ),
