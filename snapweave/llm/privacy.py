@@ -1,10 +1,10 @@
 """Personal data in texts, and the words that give it away, by Spark expressions only.
 
-Patterns find e-mail and IP addresses, card and phone numbers. Words near them can
-tell whose they are even when they are gone. How much a word tells about one such
+Patterns find e-mail and IP addresses, card and phone numbers. Other words of the same
+text can tell whose they are even when they are gone. How much a word tells about one such
 entity follows from the corpus: the pointwise mutual information of both, as a share
 of the information in the entity itself. Words above a threshold are removed, or
-generalised if other texts use them too.
+generalised if texts without the entity use them too.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ PATTERNS = {
 #: A text without a match of this has none of the kind's.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
-WORD = r"[\p{L}\p{N}]{4,}"
-#: Characters on each side of an entity whose words are its context.
-NEAR = 60
-#: Different contexts in which a word must occur with one entity to count as evidence.
-CONTEXTS = 3
+WORD = r"[\p{L}\p{N}]+"
+#: Texts with a word that are added, with the entity as often as in all texts, to smooth what few texts show.
+PRIOR = 0.5
 #: Share of an entity's information from which on a word discloses it.
 DISCLOSES = 0.9
 SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
@@ -61,14 +59,17 @@ def _found(text: Column, pattern: Column, kind: int) -> Column:
     """Spans of all matches, left to right: the texts between matches tell where they are."""
     between = F.transform(F.split(text, pattern, -1), F.length)
     values = F.regexp_extract_all(text, pattern, F.lit(0))
+    # The text after the last match has no value.
+    matches = F.filter(F.arrays_zip(between.alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull())
 
-    def add(done: Column, value: Column) -> Column:
-        start = done["at"] + F.element_at(between, F.size(done["spans"]) + 1)
+    def add(done: Column, match: Column) -> Column:
+        value = match["value"]
+        start = done["at"] + match["gap"]
         stop = start + F.length(value)
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), value.alias("value"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(values, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"])
+    return F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"])
 
 
 def base_spans(text: Column) -> Column:
@@ -85,53 +86,65 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def disclosing_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``removed`` (else generalised) of the words that disclose an entity.
+def _discloses(n_both: Column, n_word: Column, n_entity: Column, total: int) -> Column:
+    """Whether a word discloses an entity, from the numbers of texts that have both, the word, and the entity."""
+    usual = n_entity / F.lit(total)
+    given = (n_both + PRIOR * usual) / (n_word + PRIOR)
+    return F.log2(given / usual) >= -DISCLOSES * F.log2(usual)
 
-    ``docs`` has ``text`` and its ``base`` spans. Contexts that repeat count once, so
-    that copies of a text are no evidence.
+
+def disclosing_words(texts: DataFrame) -> DataFrame:
+    """``removed`` and ``generalised`` words by ``_row``, for texts with words that disclose one of their entities.
+
+    ``texts`` has ``_row``, ``text`` and its ``base`` spans. An entity in every text has
+    no information to disclose.
     """
-    found = docs.where(F.size("base") > 0).select("text", F.explode("base").alias("s"))
-    start, stop = F.col("s.start"), F.col("s.stop")
-    before = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-    after = F.substring("text", stop + 1, F.lit(NEAR))
-    near = found.select(
-        F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.concat(before, F.lit("\n"), after).alias("context")).distinct()
-    entities = near.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= CONTEXTS)
-    pairs = near.select("entity", F.explode(_words(F.col("context"))).alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_both"))
-    pairs = stored(pairs.where(F.col("n_both") >= CONTEXTS).join(entities, "entity"), "entity-words")
-    wanted = pairs.select("word").distinct()
-    uses = docs.select(F.explode(_words(F.col("text"))).alias("word")).join(wanted, "word").groupBy("word").agg(F.count("*").alias("n_word"))
-    total = docs.agg(F.count("*").alias("n")).scalar()
-    own = -F.log2(F.col("n_entity") / total)
-    given = F.log2(F.col("n_both") * total / (F.col("n_word") * F.col("n_entity")))
-    telling = pairs.join(uses, "word").where((own > 0) & (given >= DISCLOSES * own))
-    return telling.groupBy("word").agg(F.max(F.col("n_word") <= F.col("n_both")).alias("removed"))
-
-
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    total = texts.count()
+    words = F.explode(_words(F.col("text"))).alias("word")
+    holders = texts.where(F.size("base") > 0)
+    named = F.array_distinct(F.transform("base", lambda s: F.concat_ws(":", s["kind"], s["value"])))
+    members = holders.select("_row", F.explode(named).alias("entity"))
+    # Entities of the same texts are disclosed by the same words, so they are looked at once.
+    groups = members.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("_row")).alias("group"))
+    groups = members.join(groups.where(F.col("n_entity") < total), "entity").select("_row", "group", "n_entity").distinct()
+    groups = stored(groups, "entity-groups")
+    most = groups.agg(F.max("n_entity")).first()[0] or 1
+
+    # A word is in at most all texts of an entity; words too frequent to disclose it even then are left out early.
+    uses = texts.select(words).groupBy("word").agg(F.count("*").alias("n_word"))
+    uses = uses.where(_discloses(F.lit(most), F.col("n_word"), F.lit(most), total))
+    pairs = holders.select("_row", words).join(uses, "word").join(groups, "_row")
+    pairs = stored(pairs.where(_discloses(F.col("n_entity"), F.col("n_word"), F.col("n_entity"), total)), "entity-words")
+    both = pairs.groupBy("group", "n_entity", "word", "n_word").agg(F.count("*").alias("n_both"))
+    telling = both.where(_discloses(F.col("n_both"), F.col("n_word"), F.col("n_entity"), total))
+    telling = telling.select("group", "n_entity", "word", (F.col("n_word") <= F.col("n_both")).alias("only"))
+    found = pairs.join(telling, ["group", "n_entity", "word"]).groupBy("_row", "word").agg(F.max("only").alias("only"))
+    return found.groupBy("_row").agg(
+        F.collect_list(F.when(F.col("only"), F.col("word"))).alias("removed"),
+        F.collect_list(F.when(~F.col("only"), F.col("word"))).alias("generalised"))
+
+
+def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``base`` spans and ``terms``, those of disclosing words.
 
     Null texts have no spans. Repeated rows are treated alike, and an empty table
     gives an empty one.
     """
-    based = docs.withColumn("base", base_spans(F.coalesce(text, F.lit(""))))
-    slim = based.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), "base")
-    telling = stored(disclosing_words(slim), "disclosing-words")
+    whole = F.coalesce(text, F.lit(""))
+    based = stored(docs.withColumn("base", base_spans(whole)).withColumn("_row", F.monotonically_increasing_id()), "personal-data")
+    telling = disclosing_words(based.select("_row", whole.alias("text"), "base"))
     none = F.array().cast(SPANS)
-    if telling.isEmpty():
-        return based.withColumn("terms", none)
-    held = slim.select("key", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word")
-    held = held.groupBy("key").agg(F.collect_set(F.struct("word", "removed")).alias("_held"))
-    rows = based.join(held, based[key].eqNullSafe(held["key"]), "left").drop(held["key"])
-
-    def places(term: Column) -> Column:
-        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), term["word"], F.lit(r"(?![\p{L}\p{N}])"))
-        spans = _found(F.col(text), pattern, KINDS.index("term"))
-        return F.transform(spans, lambda s: s.withField("value", F.when(term["removed"], F.lit("")).otherwise(F.lit("<TERM>"))))
-
-    apart = F.filter(F.flatten(F.transform("_held", places)), lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
-    return rows.withColumn("terms", F.coalesce(F.sort_array(apart), none)).drop("_held")
+
+    def places(words: str, label: str) -> Column:
+        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+        spans = F.transform(_found(F.col(text), pattern, KINDS.index("term")), lambda s: s.withField("value", F.lit(label)))
+        return F.when(F.size(words) > 0, spans).otherwise(none)
+
+    terms = F.concat(places("removed", ""), places("generalised", "<TERM>"))
+    apart = F.filter(terms, lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
+    held = based.where(F.size("base") > 0).join(telling, "_row", "left").withColumn("terms", F.coalesce(F.sort_array(apart), none))
+    columns = [*docs.columns, "base", "terms"]
+    return based.where(F.size("base") == 0).withColumn("terms", none).select(*columns).union(held.select(*columns))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -101,6 +101,15 @@ def test_personal_data_is_replaced(docs):
     assert texts == [None, "mail <EMAIL>\nor <PHONE>"]
 
 
+def test_words_that_disclose_an_address_are_replaced_in_its_texts(spark):
+    # Made-up people and addresses: one address is in one text, the other in five.
+    texts = ["write to us at the garden"] * 100 + ["write to Al at jo@x.org", "the Orchid garden"] + ["write to the orchid at bo@x.org"] * 5
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = found.select("doc_id", privacy.redacted(F.col("text"), F.sort_array(F.concat("base", "terms")))).collect()
+    want = texts[:100] + ["write to  at <EMAIL>", "the Orchid garden"] + ["write to the <TERM> at <EMAIL>"] * 5
+    assert dict(map(tuple, rows)) == dict(enumerate(want))
+
+
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     rows = [(i, f"own words of page {i} and some more of them\nAll rights reserved", f"s{i}") for i in range(12)] + [(99, None, None), (98, "All rights reserved", "s1")]
     out = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
