@@ -22,8 +22,6 @@ from snapweave.sources.shared import stored
 LENGTH = 1024
 #: Tokens that one index covers at most, or one longer document.
 SHARD = 1 << 21
-#: Terms of an opening rest that are looked up, those that fewest documents have.
-TERMS = 12
 K1, B = 1.2, 0.75
 
 
@@ -62,13 +60,17 @@ class Index:
         self.owners = owners[order]
         self.scores = (weights[terms] * counts * (K1 + 1) / (counts + scale[owners]))[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
-        self.weights, self.size = weights, len(rests)
+        self.size = len(rests)
+
+    def keep(self, free: np.ndarray) -> None:
+        """Leave out the rests that aren't ``free`` any more; the others' scores stay the same."""
+        left = free[self.owners]
+        self.starts = np.concatenate([[0], np.cumsum(left)])[self.starts]
+        self.owners, self.scores = self.owners[left], self.scores[left]
 
     def closest(self, rest: np.ndarray) -> np.ndarray:
-        """Numbers of the rests that share a looked-up term with ``rest``, best first."""
-        terms = np.unique(rest)
-        terms = terms[np.argsort(-self.weights[terms], kind="stable")[:TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
+        """Numbers of the rests that share a term with ``rest``, best first."""
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in np.unique(rest)]
         total = np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.scores[s] for s in spans]), self.size)
         found = np.flatnonzero(total)
         return found[np.argsort(-total[found], kind="stable")]
@@ -86,7 +88,7 @@ def pack(documents: list[np.ndarray], weights: np.ndarray, length: int = LENGTH)
         return sequences
     index = Index([documents[d][a:b] for d, a, b in rests], weights)
     free = np.ones(len(rests), bool)
-    tail, first = None, 0
+    tail, first, indexed = None, 0, len(rests)
     while True:
         if tail is None:
             while first < len(rests) and not free[first]:
@@ -97,6 +99,9 @@ def pack(documents: list[np.ndarray], weights: np.ndarray, length: int = LENGTH)
             tail = rests[first]
         opening, tail = tail, None
         pieces, room = [opening], length - (opening[2] - opening[1])
+        if 4 * np.count_nonzero(free) < 3 * indexed:
+            index.keep(free)
+            indexed = np.count_nonzero(free)
         near = index.closest(documents[opening[0]][opening[1] : opening[2]]) if room else []
         for own in (near, range(first, len(rests))):
             for i in own:

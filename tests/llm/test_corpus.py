@@ -77,6 +77,23 @@ def test_token_files_and_packing_keep_every_id(spark, docs):
     assert {i: b"".join(bytes(p.ids) for p in pieces if p.doc_id == i) for i in want} == want
 
 
+def test_closest_rests_are_ranked_by_all_their_terms():
+    draw = np.random.default_rng(3)
+    rests = [draw.zipf(1.3, n).clip(1, 400).astype(np.uint32) for n in draw.integers(50, 400, 60)]
+    weights = draw.random(401) + 0.1
+    mean = np.mean([len(x) for x in rests])
+    index, free = packing.Index(rests, weights), np.arange(60) % 3 > 0
+
+    def score(query: np.ndarray, rest: np.ndarray) -> float:
+        counts = [(t, np.count_nonzero(rest == t)) for t in set(query.tolist())]
+        return sum(weights[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(rest) / mean)) for t, n in counts)
+
+    want = [sorted(range(60), key=lambda i: -score(query, rests[i])) for query in rests]
+    assert [index.closest(query).tolist() for query in rests] == want
+    index.keep(free)
+    assert [index.closest(query).tolist() for query in rests] == [[i for i in order if free[i]] for order in want]
+
+
 def test_a_block_decodes_from_any_checkpoint():
     ids = np.random.default_rng(1).zipf(1.5, 400_000).clip(1, 500).astype(np.uint32)
     kinds, counts = np.unique(ids, return_counts=True)
