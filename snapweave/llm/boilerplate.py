@@ -1,8 +1,8 @@
 """Remove lines that many sites share, such as notices, menus and licence lines.
 
-A line's spread is the number of distinct sites that hold it. HyperLogLog sketches,
-merged by aggregation, estimate it for every line; only lines whose estimate is
-near the threshold are counted exactly.
+A line is shared if many distinct sites hold it, and in as many distinct texts: copies
+of one page don't make its lines shared. HyperLogLog sketches, merged by aggregation,
+estimate both numbers for every line; only those near the threshold are counted exactly.
 """
 
 from __future__ import annotations
@@ -12,57 +12,61 @@ from pyspark.sql import functions as F
 
 from snapweave.sources.shared import stored
 
-#: Distinct sites from which on a line is boilerplate.
+#: Distinct sites, and distinct texts, from which on a line is boilerplate.
 SITES = 10
 #: log2 of a sketch's buckets: its estimates have a standard error of about 3 %.
 SKETCH = 10
 #: Estimates within this share of the threshold are counted exactly; over six standard errors.
 NEAR = 0.25
-#: A document of which boilerplate makes up more than this share is a copy of a page, not a page with a menu.
-COPY_SHARE = 0.5
+#: White space that doesn't tell lines apart.
+BLANK = " \t\r\f\v"
 
 
 def _line_key(line: Column) -> Column:
-    """Lines are equal when they are after trimming white space; blank ones have no key."""
-    trimmed = F.btrim(line, F.lit(" \t\r\f\v"))
-    return F.when(trimmed != "", F.struct(F.xxhash64(trimmed).alias("a"), F.hash(trimmed).alias("b")))
+    """Trimmed lines are equal when their keys are; blank ones have no key."""
+    return F.when(line != "", F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b")))
 
 
 def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
-    lines = docs.select("_row", F.col(site).alias("site"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
-    return lines.select("_row", "site", "place", F.length("line").alias("chars"), _line_key(F.col("line")).alias("key")).where("key IS NOT NULL")
+    """The lines that aren't blank; ``page`` is the same for texts that have the same ones in the same order."""
+    trimmed = F.transform(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANK)))
+    texts = docs.select("_row", F.col(site).cast("string").alias("site"), trimmed.alias("trimmed"))
+    page = F.xxhash64(F.filter("trimmed", lambda line: line != "")).alias("page")
+    lines = texts.select("_row", "site", page, F.posexplode("trimmed").alias("place", "line"))
+    return lines.select("_row", "site", "page", "place", _line_key(F.col("line")).alias("key")).where("key IS NOT NULL")
 
 
 def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """Keys of the lines (``site``, ``key``) that at least ``sites`` distinct sites hold."""
-    seen = lines.select(F.col("site").cast("string").alias("site"), "key").where("site IS NOT NULL")
-    guesses = seen.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH))).alias("guess"))
-    # Both decisions below read the estimates, so they are made once.
-    guesses = stored(guesses.where(F.col("guess") >= sites * (1 - NEAR)), "line-spread")
-    near = guesses.where(F.col("guess") <= sites * (1 + NEAR)).select("key")
-    exact = seen.join(near, "key", "left_semi").distinct().groupBy("key").count().where(F.col("count") >= sites)
-    return guesses.where(F.col("guess") > sites * (1 + NEAR)).select("key").union(exact.select("key"))
+    """Keys of the lines (``site``, ``page``, ``key``) that at least ``sites`` distinct sites hold, in as many distinct pages."""
+    seen = lines.select("site", "page", "key").where("site IS NOT NULL")
+    counted = ("site", "page")
+    guesses = seen.groupBy("key").agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH))).alias(c) for c in counted])
+    # The decisions below read the estimates, so they are made once.
+    guesses = stored(guesses.where(F.least(*counted) >= sites * (1 - NEAR)), "line-spread")
+    shared = guesses.select("key")
+    for column in counted:
+        near = guesses.where(F.col(column) <= sites * (1 + NEAR)).select("key")
+        exact = seen.select("key", column).join(near, "key", "left_semi").distinct().groupBy("key").count().where(F.col("count") >= sites)
+        enough = guesses.where(F.col(column) > sites * (1 + NEAR)).select("key").union(exact.select("key"))
+        shared = shared.join(enough, "key", "left_semi")
+    return shared
 
 
 def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source", text: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, shared lines taken out of ``text``, and ``lines_removed``.
 
-    A text of which shared lines make up more than ``COPY_SHARE`` is left as it is:
-    that is a copy of a whole page. Null texts stay null; rows without a site don't
-    count towards any line's spread, but lose shared lines too. Repeated rows are
-    treated alike, and an empty table gives an empty one.
+    A text without lines of its own is left as it is. Null texts stay null; rows
+    without a site don't count towards any line's spread, but lose shared lines too.
+    Repeated rows are treated alike, and an empty table gives an empty one.
     """
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     lines = _lines(rows, text, site)
-    gone = (
-        lines.join(shared_lines(lines, sites), "key", "left_semi")
-        .groupBy("_row").agg(F.collect_list("place").alias("_gone"), F.sum("chars").alias("_chars"))
-    )
-    found = rows.join(gone, "_row", "left")
-    cut = F.col("_chars") <= F.length(text) * COPY_SHARE
+    gone = lines.join(shared_lines(lines, sites), "key", "left_semi").groupBy("_row").agg(F.collect_list("place").alias("_gone"))
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    found = rows.join(gone, "_row", "left").withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    cut = F.btrim("_kept", F.lit(BLANK + "\n")) != ""
     return found.select(
-        *[F.when(cut, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns],
+        *[F.when(cut, F.col("_kept")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns],
         F.when(cut, F.size("_gone")).otherwise(0).cast("long").alias("lines_removed"),
     )
 

@@ -134,6 +134,14 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert texts[3] == "own words of page 3 and some more of them" and texts[99] is None and texts[98] == "All rights reserved"
 
 
+def test_long_notices_leave_short_pages_and_copied_pages_stay_whole(spark):
+    notice = "All rights reserved. " * 20
+    rows = [(i, f"page {i}\n{notice}", f"s{i}") for i in range(12)] + [(20 + i, "a copied page\nof two lines", f"s{i}") for i in range(12)]
+    rows += [(40, "a copied page\nand an answer", "s1")]
+    out = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: f"page {i}" if i < 12 else text for i, text, _ in rows}
+
+
 def test_exact_copies_keep_the_largest_id(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/docs")
     rows = {r.doc_id: r for r in exact_dedup.deduplicate(spark, f"{scratch}/docs").collect()}
