@@ -1,10 +1,9 @@
 """Exact deduplication of a growing folder of documents, as a stream with keyed state.
 
 The state holds, for every digest ever seen, how many texts had it and which row
-stays: its identifier and where its content lies. It never expires. It is kept in files
-in the shared folder, which executors hold in memory too, or in RocksDB on their disks
-once it outgrows that. Texts whose digest occurs more than once are then compared byte
-by byte.
+stays: its identifier and where its content lies. It never expires, so it is kept in
+RocksDB on the executors' disks, not in their memory. Texts whose digest occurs more
+than once are then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,7 +13,11 @@ from pyspark.sql import functions as F
 
 from snapweave.sources.shared import shared_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without the megabytes that each partition's files would otherwise reserve ahead.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: A group is hot from one row in this many on, so there are at most as many hot groups.
 HOT = 1000
 
@@ -25,18 +28,17 @@ def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.sha2(F.coalesce(text, F.lit("")), 256).alias("digest"), place.alias("place"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def update_groups(spark: SparkSession, path: str, state: str, key: str = "doc_id", text: str = "text", rocksdb: bool = False) -> DataFrame:
+def update_groups(spark: SparkSession, path: str, state: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take in the Parquet files under ``path`` that ``state`` hasn't seen; return all groups.
 
     ``state`` is a folder of the shared store that belongs to this stream. A group has
     ``digest``, ``place`` of the row that stays and ``group_size``. Each batch adds the
     groups that it changed; sizes and places only grow, so the largest are the latest,
-    also after a batch was repeated. ``rocksdb`` must stay as in the first call; it takes
-    about 5 MB of disk for each state partition, however little that holds.
+    also after a batch was repeated.
     """
     session = spark.newSession()
-    if rocksdb:
-        session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE.items():
+        session.conf.set(name, value)
     # Streams take a single file only by a pattern; this one matches the path alone.
     stream = session.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     groups = _rows(stream, key, text).groupBy("digest").agg(F.max("place").alias("place"), F.count("*").alias("group_size"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,13 @@ def test_exact_copies_keep_the_largest_id(spark, docs, scratch):
     assert (rows[0].keep_id, rows[1].kept) == (1, True) and len(rows) == len(TEXTS)
 
 
+def test_seen_texts_are_kept_on_disk(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/docs")
+    exact_dedup.update_groups(spark, f"{scratch}/docs", f"{scratch}/state")
+    kinds = {path.suffix for path in Path(scratch, "state/checkpoint/state").rglob("[0-9]*.*")}
+    assert kinds & {".zip", ".changelog"} and ".delta" not in kinds
+
+
 def test_fingerprints_estimate_likeness_and_merge(docs):
     marks = docs.select("doc_id", fingerprints.fingerprint("text").alias("f"))
     a, b = (marks.where(F.col("doc_id") == i).select(F.col("f").alias(n)) for i, n in ((5, "a"), (8, "b")))
