@@ -31,9 +31,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    kept = near_join.link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of each group of near copies, the document with the smallest id; one without an id only if none has one."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    linked = near_join.link_documents(rows, "_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(linked, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snapweave.llm import boilerplate, byte_pairs, chat, exact_dedup, fingerprints, near_join, packing, privacy, quality, token_files
 from snapweave.llm.words import distinct_sets
 from snapweave.sources.shared import shared_folder
@@ -157,6 +158,13 @@ def test_seen_texts_are_kept_on_disk(spark, docs, scratch):
     assert kinds & {".zip", ".changelog"} and ".delta" not in kinds
 
 
+def test_one_of_alike_stays_also_with_null_and_repeated_ids(spark):
+    rows = [(None, "one text without an id"), (None, "another text without an id"), (7, "first of two"), (7, "second of the two"),
+            (None, LONG), (9, LONG), (8, LONG + " end")]
+    kept = corpus_pipeline.keep_one_of_alike(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*rows[:4], rows[6]], key=str)
+
+
 def test_fingerprints_estimate_likeness_and_merge(docs):
     marks = docs.select("doc_id", fingerprints.fingerprint("text").alias("f"))
     a, b = (marks.where(F.col("doc_id") == i).select(F.col("f").alias(n)) for i, n in ((5, "a"), (8, "b")))
