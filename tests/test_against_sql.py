@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from snapweave.plans import demand, demand_sql, schools, schools_sql, validation, validation_sql, waiting
+from snapweave.plans import changes, demand, demand_sql, places, places_sql, schools, schools_sql, validation, validation_sql, waiting
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -38,6 +39,13 @@ CASES = {
     "snapshot_validation": (validation.snapshot_validation, validation_sql.SNAPSHOT_VALIDATION_SQL, ()),
     "run_log": (demand.run_log, demand_sql.RUN_LOG_SQL, ()),
     "waiting_since": (waiting.waiting_since, waiting.WAITING_SINCE_SQL, ()),
+    "coverage_audit": (changes.coverage_audit, changes.COVERAGE_AUDIT_SQL, ()),
+    "map_tiles": (places.map_tiles, places_sql.MAP_TILES_SQL, ()),
+    # Both engines' trigonometric functions may differ in the last digits.
+    "nearest_free_place": (
+        lambda spark, t: places.nearest_free_place(spark, t).withColumn("distance_m", F.round("distance_m", 5)),
+        f"SELECT * REPLACE (round(distance_m, 5) AS distance_m) FROM ({places_sql.NEAREST_FREE_PLACE_SQL})", ()
+    ),
     "measures_from_cells": (
         lambda spark, t: demand.measures_from_cells(demand.measure_cells(spark, t)), demand_sql.JOIN_MEASURES_SQL, ()
     ),
