@@ -129,6 +129,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def snapshot_documents(spark: SparkSession, tables_dir: str, cells: DataFrame, n: int) -> DataFrame:
+    """``(doc, shard, document)`` of both documents; the demand document is built from ``measure_cells``."""
+    measures = demand_plan.measures_from_cells(cells)
+    demand = demand_plan.demand_documents(spark, measures, demand_plan.freshness(spark, tables_dir), n)
+    schools = school_plan.school_maps(spark, school_plan.schools_with_contacts(spark, tables_dir), n)
+    return demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
+        schools.select(F.lit("schools").alias("doc"), "shard", "document")
+    )
+
+
 def publish_snapshots(
     spark: SparkSession, tables_dir: str, dest: str, n: int = 1
 ) -> DataFrame:
@@ -151,19 +161,11 @@ def publish_snapshots(
     cells = saved(demand_plan.measure_cells(spark, tables_dir))
     try:
         totals = demand_plan.totals_from_cells(cells).first()
-        freshness = demand_plan.freshness(spark, tables_dir)
-        stamp = freshness.first()
+        stamp = demand_plan.freshness(spark, tables_dir).first()
         log.info(totals["report"])
         log.info("Waiting list as of %s (%d freshness records).", stamp["updated_at"], stamp["records"])
 
-        measures = demand_plan.measures_from_cells(cells)
-        directory = school_plan.schools_with_contacts(spark, tables_dir)
-        demand = demand_plan.demand_documents(spark, measures, freshness, n)
-        schools = school_plan.school_maps(spark, directory, n)
-        docs = demand.select(F.lit("demand").alias("doc"), "shard", "document").unionByName(
-            schools.select(F.lit("schools").alias("doc"), "shard", "document")
-        )
-        write_documents(docs, dest, text="document", keys=("doc", "shard"))
+        write_documents(snapshot_documents(spark, tables_dir, cells, n), dest, text="document", keys=("doc", "shard"))
         log.info("-->Published %d shard(s) of each document to %s.", n, dest)
     finally:
         cells.unpersist()
