@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.llm.token_files import tokenize
+from snapweave.llm.token_files import id_type, tokenize
 from snapweave.sources.shared import stored
 
 LENGTH = 1024
@@ -25,20 +25,20 @@ SHARD = 1 << 21
 K1, B = 1.2, 0.75
 
 
-def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents_with(batches: Iterator[pa.RecordBatch], ids_as: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column(0):
-            own = np.unique(np.frombuffer(ids.as_buffer(), "<u4"))
+            own = np.unique(np.frombuffer(ids.as_buffer(), ids_as))
             total = np.pad(total, (0, max(0, int(own[-1]) + 1 - len(total))))
             total[own] += 1
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
 
 
-def term_weights(tokens: DataFrame) -> np.ndarray:
+def term_weights(tokens: DataFrame, ids_as: str) -> np.ndarray:
     """Inverse document frequency by token id, over all documents."""
-    found = tokens.select("ids").mapInArrow(_documents_with, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    found = tokens.select("ids").mapInArrow(lambda rows: _documents_with(rows, ids_as), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = np.asarray(found["id"]), np.asarray(found["n"])
     weights = np.zeros(int(ids.max()) + 1 if len(ids) else 1)
     total = tokens.count()
@@ -117,14 +117,14 @@ def pack(documents: list[np.ndarray], weights: np.ndarray, length: int = LENGTH)
         sequences.append(pieces)
 
 
-def _placed(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch], weights: np.ndarray, ids_as: str) -> Iterator[pa.RecordBatch]:
     """Rows with their rarest term: documents that share it are packed in one shard."""
     for batch in batches:
-        rare = [int(own[np.argmax(weights[own])]) for own in (np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column(1))]
+        rare = [int(own[np.argmax(weights[own])]) for own in (np.unique(np.frombuffer(x.as_buffer(), ids_as)) for x in batch.column(1))]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rare, pa.int64())], ["key", "ids", "rare"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch], weights: np.ndarray, ids_as: str) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 40
@@ -136,7 +136,7 @@ def _packed(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[
         for pieces in pack(documents, weights):
             at = 0
             for d, a, b in pieces:
-                rows.append((keys[d], a, documents[d][a:b].tobytes(), len(documents[d]), number, at))
+                rows.append((keys[d], a, documents[d][a:b].astype("<u4").tobytes(), len(documents[d]), number, at))
                 at += b - a
             number += 1
         names = ["key", "start", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -147,7 +147,7 @@ def _packed(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[
         kind = batch.column(0).type
         for key, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             keys.append(key)
-            documents.append(np.frombuffer(ids.as_py(), "<u4"))
+            documents.append(np.frombuffer(ids.as_py(), ids_as))
             size += len(documents[-1])
             if size >= SHARD:
                 yield shard()
@@ -165,12 +165,13 @@ def pack_documents(docs: DataFrame, path: str, end_id: int = 0, key: str = "doc_
     and rows that repeat a key as documents of their own. An empty table gives no rows.
     """
     tokens = stored(tokenize(docs, path, end_id, key, text), "packing-tokens")
-    weights = docs.sparkSession.sparkContext.broadcast(term_weights(tokens))
+    ids_as = id_type(path, end_id)
+    weights = docs.sparkSession.sparkContext.broadcast(term_weights(tokens, ids_as))
     kind = docs.schema[key].dataType.simpleString()
-    placed = tokens.mapInArrow(lambda rows: _placed(rows, weights.value), f"key {kind}, ids binary, rare long")
+    placed = tokens.mapInArrow(lambda rows: _placed(rows, weights.value, ids_as), f"key {kind}, ids binary, rare long")
     near = placed.repartitionByRange("rare", "key").sortWithinPartitions("rare", "key")
     pieces = "start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return near.mapInArrow(lambda rows: _packed(rows, weights.value), f"key {kind}, {pieces}").withColumnRenamed("key", key)
+    return near.mapInArrow(lambda rows: _packed(rows, weights.value, ids_as), f"key {kind}, {pieces}").withColumnRenamed("key", key)
 
 
 def pack_all_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -95,41 +95,47 @@ def unpack(
     return np.concatenate(found)
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def id_type(path: str, end_id: int) -> str:
+    """The smallest type that holds every id of a vocabulary file: two bytes each for up to 65,536 ids, or four."""
+    return "<u2" if max(word_tokenizer(path).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch], path: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
     tokenizer = word_tokenizer(path)
     for batch in batches:
         for part in slabs(batch.column(1)):
             rows = batch[part]
             ids, starts = tokenizer.encode(rows.column(1).fill_null("").to_pylist())
-            own = [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            own = [np.append(ids[a:b], end_id).astype(kind).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(own, pa.binary())], ["key", "ids"])
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids`` of every row, with ``end_id`` at the end; null texts count as empty."""
+    """``key`` and ``ids`` (``id_type`` each) of every row, with ``end_id`` at the end; null texts count as empty."""
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(partial(_tokenized, path=path, end_id=end_id), f"key {kind}, ids binary")
+    tokenized = partial(_tokenized, path=path, end_id=end_id, kind=id_type(path, end_id))
+    return docs.select(key, text).mapInArrow(tokenized, f"key {kind}, ids binary")
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], ids_as: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
         for i in range(0, batch.num_rows, 256):
-            own = np.bincount(np.frombuffer(b"".join(batch.column(0)[i : i + 256].to_pylist()), "<u4"))
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0)[i : i + 256].to_pylist()), ids_as))
             total = np.pad(total, (0, max(0, len(own) - len(total))))
             total[: len(own)] += own
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], table: tuple[np.ndarray, np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], table: tuple[np.ndarray, np.ndarray], schema: pa.Schema, ids_as: str) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     part, number, start = TaskContext.get().partitionId(), 0, 0
     keys, texts, size = [], [], 0
 
     def close() -> pa.RecordBatch:
-        ids = np.concatenate(texts)
+        ids = np.concatenate(texts).astype("<u4")
         stream, states, places = pack(ids, table)
         row = {
             "part": part, "block": number, "start": start, "tokens": len(ids), "keys": keys, "lengths": [len(x) for x in texts],
@@ -140,7 +146,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], table: tuple[np.ndarray, np.ndarr
     for batch in batches:
         for key, ids in zip(batch.column(0), batch.column(1), strict=True):
             keys.append(key.as_py())
-            texts.append(np.frombuffer(ids.as_py(), "<u4"))
+            texts.append(np.frombuffer(ids.as_py(), ids_as))
             size += len(texts[-1])
             if size >= BLOCK:
                 yield close()
@@ -159,7 +165,8 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int, key:
     from pyspark.sql.types import StructType
 
     tokens = stored(tokenize(docs, path, end_id, key, text), "token-ids")
-    counts = tokens.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    ids_as = id_type(path, end_id)
+    counts = tokens.select("ids").mapInArrow(partial(_counted, ids_as=ids_as), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = counts.orderBy("id").toArrow()  # one row per entry of the vocabulary at most
     table = table_of(np.asarray(counts["id"]), np.asarray(counts["n"]))
     spark = docs.sparkSession
@@ -167,7 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int, key:
     kinds = BLOCKS.format(key=docs.schema[key].dataType.simpleString())
     ordered = tokens.repartitionByRange("key").sortWithinPartitions("key")
     schema = to_arrow_schema(StructType.fromDDL(kinds))
-    ordered.mapInArrow(partial(_blocks, table=table, schema=schema), kinds).write.parquet(f"{folder}/blocks")
+    ordered.mapInArrow(partial(_blocks, table=table, schema=schema, ids_as=ids_as), kinds).write.parquet(f"{folder}/blocks")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], table: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
