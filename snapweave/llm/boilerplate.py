@@ -31,8 +31,9 @@ def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
     """The lines that aren't blank; ``page`` is the same for texts that have the same ones in the same order."""
     trimmed = F.transform(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANK)))
     texts = docs.select("_row", F.col(site).cast("string").alias("site"), trimmed.alias("trimmed"))
-    page = F.xxhash64(F.filter("trimmed", lambda line: line != "")).alias("page")
-    lines = texts.select("_row", "site", page, F.posexplode("trimmed").alias("place", "line"))
+    # Hashed before the lines are dealt out, so that no line carries its whole text along.
+    texts = texts.withColumn("page", F.xxhash64(F.filter("trimmed", lambda line: line != "")))
+    lines = texts.select("_row", "site", "page", F.posexplode("trimmed").alias("place", "line"))
     return lines.select("_row", "site", "page", "place", _line_key(F.col("line")).alias("key")).where("key IS NOT NULL")
 
 
@@ -57,18 +58,21 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source"
 
     A text without lines of its own is left as it is. Null texts stay null; rows
     without a site don't count towards any line's spread, but lose shared lines too.
-    Repeated rows are treated alike, and an empty table gives an empty one.
+    Repeated rows are treated alike, and an empty table gives an empty one. A column
+    of ``docs`` that is called ``lines_removed`` stays, and the count is left out.
     """
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     lines = _lines(rows, text, site)
     gone = lines.join(shared_lines(lines, sites), "key", "left_semi").groupBy("_row").agg(F.collect_list("place").alias("_gone"))
-    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    found = rows.join(gone, "_row", "left").withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    places = F.sequence(F.lit(0), F.size("_lines") - 1)
+    kept = F.array_join(F.transform(F.array_except(places, F.col("_gone")), lambda i: F.get("_lines", i)), "\n")
+    found = rows.join(gone, "_row", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n", -1)))
+    found = found.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
     cut = F.btrim("_kept", F.lit(BLANK + "\n")) != ""
-    return found.select(
-        *[F.when(cut, F.col("_kept")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns],
-        F.when(cut, F.size("_gone")).otherwise(0).cast("long").alias("lines_removed"),
-    )
+    columns = [F.when(cut, F.col("_kept")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns]
+    if "lines_removed" not in docs.columns:
+        columns.append(F.when(cut, F.size("_gone")).otherwise(0).cast("long").alias("lines_removed"))
+    return found.select(*columns)
 
 
 def remove_document_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
