@@ -9,6 +9,8 @@ generalised if texts without the entity use them too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ WORD = r"[\p{L}\p{N}]+"
 PRIOR = 0.5
 #: Share of an entity's information from which on a word discloses it.
 DISCLOSES = 0.9
-SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
+SPAN = "struct<start:int,kind:int,stop:int,value:string>"
+SPANS = f"array<{SPAN}>"
+#: Items that a running fold takes at a time, so that it never copies a long array for each item.
+SOME = 200
 
 
 def _valid(spans: Column, kind: str) -> Column:
@@ -55,6 +60,30 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` makes of each item, in order; from a place and an item it gives the next place and a ``kind``."""
+
+    def add(done: Column, item: Column) -> Column:
+        at, out = step(done["at"], item)
+        return F.struct(at.alias("at"), F.concat(done["out"], F.array(out)).alias("out"))
+
+    def add_some(done: Column, some: Column) -> Column:
+        part = F.aggregate(some, F.struct(done["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out")), add)
+        return _with(part, lambda p: F.struct(p["at"].alias("at"), F.concat(done["parts"], F.array(p["out"])).alias("parts")))
+
+    def fold(whole: Column) -> Column:
+        firsts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), F.lit(SOME))).otherwise(F.array().cast("array<int>"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("parts"))
+        return F.aggregate(F.transform(firsts, lambda i: F.slice(whole, i, SOME)), start, add_some, lambda done: F.flatten(done["parts"]))
+
+    return _with(items, fold)
+
+
 def _found(text: Column, pattern: Column, kind: int) -> Column:
     """Spans of all matches, left to right: the texts between matches tell where they are."""
     between = F.transform(F.split(text, pattern, -1), F.length)
@@ -62,14 +91,12 @@ def _found(text: Column, pattern: Column, kind: int) -> Column:
     # The text after the last match has no value.
     matches = F.filter(F.arrays_zip(between.alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull())
 
-    def add(done: Column, match: Column) -> Column:
-        value = match["value"]
-        start = done["at"] + match["gap"]
+    def span(at: Column, match: Column) -> tuple[Column, Column]:
+        start, value = at + match["gap"], match["value"]
         stop = start + F.length(value)
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), value.alias("value"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return stop, F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), value.alias("value"))
 
-    return F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"])
+    return _running(matches, span, SPAN)
 
 
 def base_spans(text: Column) -> Column:
@@ -99,7 +126,7 @@ def disclosing_words(texts: DataFrame) -> DataFrame:
     ``texts`` has ``_row``, ``text`` and its ``base`` spans. An entity in every text has
     no information to disclose.
     """
-    total = texts.count()
+    total = max(texts.count(), 1)
     words = F.explode(_words(F.col("text"))).alias("word")
     holders = texts.where(F.size("base") > 0)
     named = F.array_distinct(F.transform("base", lambda s: F.concat_ws(":", s["kind"], s["value"])))
