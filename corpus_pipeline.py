@@ -8,26 +8,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.llm import boilerplate, near_join, packing, privacy, quality
 from snapweave.sources.shared import stored
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs``, the number of characters brought up to date."""
-    return docs.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in columns])
+def _apart(docs: DataFrame) -> DataFrame:
+    """``text``, ``source``, and all other columns as one, so that none clashes with those that an operator adds."""
+    return docs.select("text", "source", F.struct(*[c for c in docs.columns if c not in ("text", "source")]).alias("_rest"))
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` as they were before ``_apart``, the number of characters brought up to date."""
+    def column(name: str) -> Column:
+        if name in ("text", "source"):
+            return F.col(name)
+        return (F.length("text").cast("long") if name == "n_chars" else F.col("_rest").getField(name)).alias(name)
+
+    return rows.select(*map(column, columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.score(docs, quality.train(docs)).where("kept").select(*docs.columns)
+    return _together(quality.score(_apart(docs), quality.train(docs)).where("kept"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the lines that many sites share."""
-    return _with_text(boilerplate.remove_boilerplate(docs), docs.columns)
+    return _together(boilerplate.remove_boilerplate(_apart(docs)), docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -41,9 +51,9 @@ def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with personal data, and words that disclose it, replaced."""
-    found = privacy.find_personal_data(docs)
+    found = privacy.find_personal_data(_apart(docs))
     spans = F.sort_array(F.concat("base", "terms"))
-    return _with_text(found.withColumn("text", privacy.redacted(F.col("text"), spans)), docs.columns)
+    return _together(found.withColumn("text", privacy.redacted(F.col("text"), spans)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
