@@ -24,6 +24,8 @@ from snapweave.llm.words import slabs
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words encoded by one recursive query, and the longest in bytes; longer ones are contracted step by step.
 WORDS, LONG = 20_000, 64
+#: Bytes of long words that are contracted together, unless one word has more.
+TOGETHER = 1 << 18
 #: Distinct words a worker remembers at most; then its memory starts anew, which costs time only.
 REMEMBERED = 400_000
 
@@ -119,7 +121,9 @@ class PairEncoder:
         new, self.words.new = [w.encode() for w in self.words.new], []
         short = [i for i, w in enumerate(new) if len(w) <= LONG]
         long = [i for i, w in enumerate(new) if len(w) > LONG]
-        parts = [short[i : i + WORDS] for i in range(0, len(short), WORDS)] + [[i] for i in long]
+        shares = np.cumsum([len(new[i]) for i in long]) // TOGETHER
+        parts = [short[i : i + WORDS] for i in range(0, len(short), WORDS)]
+        parts += [[long[i] for i in np.flatnonzero(shares == share)] for share in np.unique(shares)]
         found = [self._merge([new[i] for i in part]) for part in parts]
         self.ids.extend([ids for ids, _ in found], np.concatenate([n for _, n in found]), np.array(sum(parts, []), np.int64))
 
