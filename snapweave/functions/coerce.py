@@ -40,8 +40,11 @@ NULL_TOKENS = (
 
 # Digits, optionally followed by a decimal point and nothing but zeros. Written
 # without backslashes so that it reads the same under every SQL parser setting.
-# A sign is accepted only where a field may be negative.
-INTEGRAL_PATTERN = "^(-?[0-9]+)([.]0*)?$"
+# A dollar sign would also match before a final line break, so the end is where no
+# character follows, neither a zero nor another one.
+INTEGRAL_PATTERN = "^[0-9]+([.]0*)?(?!0|[^0])"
+# The same with an optional sign, for fields that may be negative.
+SIGNED_PATTERN = "^-?[0-9]+([.]0*)?(?!0|[^0])"
 
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
@@ -60,9 +63,12 @@ def _null_token_sql(name: str) -> str:
 
 
 def _integral_sql(name: str, signed: bool = False) -> str:
-    # The end of a pattern also matches before a final line break, so other characters are ruled out apart.
-    other = "[^0-9.-]" if signed else "[^0-9.]"
-    return f"({_ref(name)} RLIKE '{INTEGRAL_PATTERN}' AND NOT {_ref(name)} RLIKE '{other}')"
+    return f"({_ref(name)} RLIKE '{SIGNED_PATTERN if signed else INTEGRAL_PATTERN}')"
+
+
+def _number_sql(name: str, dtype: str) -> str:
+    """An integral text as a number, NULL where it is too large for ``dtype``."""
+    return f"try_cast(try_cast({_ref(name)} AS DECIMAL(38,0)) AS {dtype})"
 
 
 def is_null_token(name: str) -> Column:
@@ -80,9 +86,15 @@ def is_integral_text(name: str) -> Column:
     return F.expr(_integral_sql(name))
 
 
-def is_bad_number(name: str) -> Column:
-    """True where a numeric text field is neither missing nor integral."""
-    return F.expr(f"(NOT {_null_token_sql(name)} AND NOT {_integral_sql(name)})")
+def is_bad_number(name: str, dtype: str | None = None) -> Column:
+    """True where a numeric text field is neither missing nor integral, or too large for ``dtype`` if given."""
+    fits = f" AND {_number_sql(name, dtype)} IS NOT NULL" if dtype else ""
+    return F.expr(f"(NOT {_null_token_sql(name)} AND NOT ({_integral_sql(name)}{fits}))")
+
+
+def checked_number(name: str, dtype: str) -> Column:
+    """Type a field of rows without an ``is_bad_number``, for which nothing is left to check."""
+    return F.expr(f"CASE WHEN NOT {_null_token_sql(name)} THEN {_number_sql(name, dtype)} END")
 
 
 def integral_or_fail(name: str, dtype: str, what: str, signed: bool = False) -> Column:
@@ -93,7 +105,7 @@ def integral_or_fail(name: str, dtype: str, what: str, signed: bool = False) ->
     job stops instead of publishing a guess.
     """
     c = _ref(name)
-    number = f"try_cast(try_cast(regexp_extract({c}, '{INTEGRAL_PATTERN}', 1) AS DECIMAL(38,0)) AS {dtype})"
+    number = _number_sql(name, dtype)
     return F.expr(
         f"CASE WHEN {_null_token_sql(name)} THEN CAST(NULL AS {dtype}) "
         f"WHEN {_integral_sql(name, signed)} AND {number} IS NOT NULL THEN {number} "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapweave.functions.json_text import array_or_empty_string
+from snapweave.functions.json_text import array_or_empty_string, json_member, json_members
 
 
 def _col(c: Column | str) -> Column:
@@ -60,17 +60,16 @@ def map_properties(
 
 
 def point_feature(geometry: Column, properties: Column) -> Column:
-    """A GeoJSON Feature whose properties may hold a string-or-array ``ct``.
+    """The text of a GeoJSON Feature, with keys sorted at every depth.
 
-    ``ct`` is converted to a variant: a JSON array of the contact numbers, or the
-    empty string for a school without contacts, as the published map expects.
+    ``ct`` is a JSON array of the contact numbers, or the empty string for a school
+    without contacts, as the published map expects. No column type holds both, so the
+    feature is put together from the texts of its parts.
     """
-    props = F.struct(
-        properties["cod"].alias("cod"),
-        array_or_empty_string(properties["ct"]).alias("ct"),
-        properties["end"].alias("end"),
-        properties["nome"].alias("nome"),
-        properties["tipo"].alias("tipo"),
-        properties["tipo_cd"].alias("tipo_cd"),
+    rest = F.struct(*[properties[name].alias(name) for name in ("end", "nome", "tipo", "tipo_cd")])
+    return F.concat(
+        F.lit("{"), json_member("geometry", geometry),
+        F.lit(',"properties":{'), json_member("cod", properties["cod"]),
+        F.lit(',"ct":'), array_or_empty_string(properties["ct"]), F.lit(","), json_members(rest),
+        F.lit('},"type":"Feature"}'),
     )
-    return F.struct(geometry.alias("geometry"), props.alias("properties"), F.lit("Feature").alias("type"))

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # Write null struct members instead of dropping them.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# One JSON array of strings and nulls. Possessive repetition never goes back, so
+# texts of any length are matched in one pass and without deep recursion.
+_SPACE = r"[ \t\r\n]*+"
+_ITEM = rf'(?:null|"[^"\\]*+(?:\\.[^"\\]*+)*+"){_SPACE}'
+STRINGS_PATTERN = rf"^{_SPACE}\[{_SPACE}(?:{_ITEM}(?:,{_SPACE}{_ITEM})*+)?\]{_SPACE}\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,7 +31,7 @@ def encode_json_array(c: Column | str) -> Column:
 
 
 def encode_json(c: Column | str) -> Column:
-    """A struct, map, array or variant column as JSON text, keeping nulls."""
+    """A struct, map or array column as JSON text, keeping nulls."""
     return F.to_json(_col(c), KEEP_NULLS)
 
 
@@ -39,10 +45,15 @@ def json_string(c: Column | str) -> Column:
     return text.substr(F.lit(2), F.length(text) - 2)
 
 
+def json_members(record: Column) -> Column:
+    """The text ``"name":<value>,...`` of a struct's members, without the braces around them."""
+    text = F.to_json(record, KEEP_NULLS)
+    return text.substr(F.lit(2), F.length(text) - 2)
+
+
 def json_member(name: str, c: Column | str) -> Column:
     """The text ``"name":<value>`` for one member of a JSON object."""
-    text = F.to_json(F.struct(_col(c).alias(name)), KEEP_NULLS)
-    return text.substr(F.lit(2), F.length(text) - 2)
+    return json_members(F.struct(_col(c).alias(name)))
 
 
 def is_json_array(text: Column) -> Column:
@@ -57,28 +68,20 @@ def is_json_array(text: Column) -> Column:
 def decode_json_string_array(c: Column | str, what: str = "JSON array") -> Column:
     """Parse JSON array text whose elements are strings or nulls.
 
-    The text is parsed once into a variant. Anything that is not an array of
-    strings and nulls (invalid JSON, an object, numbers, nested arrays) fails the
-    job with an error quoting the text, instead of being coerced silently.
+    Anything else (invalid JSON, an object, numbers, nested arrays) fails the job with
+    an error quoting the text, instead of being coerced silently: Spark's parser would
+    turn other elements into strings, so a pattern checks what the elements are.
     """
     text = _col(c)
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-    ok = text.isNull() | (is_json_array(text) & kind.isin("ARRAY<STRING>", "ARRAY<VOID>"))
-    return F.when(
-        ok, F.variant_get(parsed, "$", "array<string>")
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a {what} of strings: "), text)).cast("array<string>")
-    )
+    strings = F.when(text.rlike(STRINGS_PATTERN), F.from_json(text, "array<string>"))
+    failed = F.raise_error(F.concat(F.lit(f"not a {what} of strings: "), text)).cast("array<string>")
+    return F.when(text.isNotNull(), F.coalesce(strings, failed))
 
 
 def array_or_empty_string(arr: Column | str) -> Column:
-    """A list as a JSON array, or the empty string ``""`` where the list is null.
+    """A list as JSON array text, or the text of an empty JSON string where the list is null.
 
-    JSON allows a member to be a string in one object and an array in another;
-    Spark columns do not, so the value is carried as a variant.
+    JSON allows a member to be a string in one object and an array in another, which
+    Spark's columns do not, so such a member is carried as text.
     """
-    arr = _col(arr)
-    return F.when(arr.isNull(), F.parse_json(F.lit('""'))).otherwise(
-        F.parse_json(F.to_json(arr, KEEP_NULLS))
-    )
+    return F.coalesce(encode_json_array(arr), F.lit('""'))

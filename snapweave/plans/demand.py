@@ -9,10 +9,12 @@ the totals report feeds the run log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.functions.coerce import integral_or_fail, is_bad_number
+from snapweave.functions.coerce import checked_number, is_bad_number
 from snapweave.functions.json_text import encode_json, json_member
 from snapweave.operators import aggregate as agg
 from snapweave.operators.joins import FactSource, attach_scalar, join_measures
@@ -44,17 +46,11 @@ def type_places(raw: DataFrame) -> DataFrame:
     of the three fields fails the job. Every field is checked, including those of
     rows a later step would drop.
     """
-    bad = is_bad_number("cd_escola") | is_bad_number("cd_serie_ensino") | is_bad_number("sum")
-    message = F.concat(
-        F.lit("places export holds a field that is not an integer: "),
-        F.to_json(F.struct("cd_escola", "cd_serie_ensino", "sum")),
-    )
+    types = {"cd_escola": "bigint", "cd_serie_ensino": "int", "sum": "bigint"}
+    bad = reduce(Column.__or__, [is_bad_number(name, dtype) for name, dtype in types.items()])
+    message = F.concat(F.lit("places export holds a field that is not an integer: "), F.to_json(F.struct(*types)))
     checked = raw.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
-    return checked.select(
-        integral_or_fail("cd_escola", "bigint", "cd_escola").alias("cd_escola"),
-        integral_or_fail("cd_serie_ensino", "int", "cd_serie_ensino").alias("cd_serie_ensino"),
-        integral_or_fail("sum", "bigint", "sum").alias("sum"),
-    )
+    return checked.select(*[checked_number(name, dtype).alias(name) for name, dtype in types.items()])
 
 
 def places_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from snapweave.functions.geo import has_value, key_text, map_properties, nan_to_null, point_feature, point_geometry
 from snapweave.functions.json_text import (
     KEEP_NULLS,
+    array_or_empty_string,
     decode_json_string_array,
-    encode_json,
     encode_json_array,
 )
 from snapweave.operators import aggregate as agg
@@ -131,7 +131,7 @@ def join_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per school, its contact list as JSON text, or ``""`` without contacts."""
     joined = schools_with_contacts(spark, tables_dir)
-    return joined.select("seq", "cod", F.coalesce(encode_json_array("ct"), F.lit('""')).alias("ct"))
+    return joined.select("seq", "cod", array_or_empty_string("ct").alias("ct"))
 
 
 def _located(joined: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def pack_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_json():
     """A school's GeoJSON feature as JSON text with keys sorted at every depth."""
-    return encode_json(point_feature(point_geometry("lon", "lat"), _properties()))
+    return point_feature(point_geometry("lon", "lat"), _properties())
 
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:

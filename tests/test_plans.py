@@ -30,6 +30,12 @@ def test_no_python_and_no_all_pairs_join_in_the_plan(spark, data_root, capsys, q
     assert not [n for n in PYTHON_NODES + ALL_PAIRS if n in plan]
 
 
+@pytest.mark.parametrize("query", [schools.school_map, schools.decode_json_array], ids=lambda q: q.__name__)
+def test_json_texts_are_not_parsed_into_variants(spark, data_root, capsys, query):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"), capsys).lower()
+    assert "parse_json" not in plan and "variant" not in plan
+
+
 def test_demand_pivot_reads_only_needed_columns(spark, data_root, capsys):
     plan = _plan(demand.pivot_demand(spark, f"{data_root}/sf0.001"), capsys)
     assert "ReadSchema: struct<cd_unidade_educacao:bigint,cd_serie_ensino:int,count:bigint>" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from snapweave.functions.coerce import integral_or_fail, is_bad_number
 from snapweave.functions.json_text import decode_json_string_array
 from snapweave.operators.aggregate import first_record, pivot_sum
 from snapweave.plans import ingest
+from snapweave.plans.demand import type_places
 from snapweave.sources.csv_export import read_csv_export
 from snapweave.sources.json_export import read_json_array
 
@@ -75,3 +77,23 @@ def test_counting_the_first_record_of_nothing_fails(spark):
     empty = spark.createDataFrame([], "seq long, v string")
     with pytest.raises(Exception, match="no first record"):
         first_record(empty, "seq", "v").count()
+
+
+def test_numbers_too_large_fail_also_in_rows_without_a_school(spark):
+    types = "cd_escola string, cd_serie_ensino string, sum string"
+    good = spark.createDataFrame([("0012", "4.", "18.000"), ("NaN", "-1.#IND", "1.#QNAN"), (None, "", "NA")], types)
+    assert [tuple(r) for r in type_places(good).collect()] == [(12, 4, 18), (None, None, None), (None, None, None)]
+    for bad in [("1", "3000000000", "1"), (None, "1", "1" * 20), ("NA", "1", "-1"), ("1", "1", "1\n"), ("1", "1", "1.05")]:
+        with pytest.raises(Exception, match="not an integer"):
+            type_places(spark.createDataFrame([bad], types)).where("cd_escola IS NOT NULL").select("cd_escola").collect()
+
+
+def test_string_arrays_of_any_length_read_back(spark):
+    # Made-up texts: escapes, spaces, brackets inside strings, one very long string and very many of them.
+    lists = [[], [None], ['a"],["b', None, "\\", "é\n"], ["x" * 5_000_000], ["\\\""] * 500_000]
+    texts = [(i, json.dumps(v, separators=(" , ", ": "))) for i, v in enumerate(lists)]
+    parsed = spark.createDataFrame(texts, "i int, t string").select("i", decode_json_string_array("t").alias("v")).collect()
+    assert {r.i: r.v for r in parsed} == dict(enumerate(lists))
+    for bad in ("[1]", '["a",]', '[["a"]]', '{"a": "b"}', "null", "", '["a" "b"]', '["\\x"]', '["a"'):
+        with pytest.raises(Exception, match="not a JSON array"):
+            spark.createDataFrame([(bad,)], "t string").select(decode_json_string_array("t")).collect()
