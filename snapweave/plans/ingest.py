@@ -24,7 +24,7 @@ from snapweave.functions.coerce import integral_or_fail, null_tokens_to_null, nu
 from snapweave.operators.reshape import MissingColumnError, rename_columns
 from snapweave.plans.schools import CONTACT_NAMES, SCHOOL_NAMES
 from snapweave.sources.csv_export import read_csv_export
-from snapweave.sources.json_export import read_json_array
+from snapweave.sources.json_records import read_json_records
 from snapweave.sources.tables import CONTACTS, DEMAND, ENROLMENT, FRESHNESS, PLACES, REQUIRED, SCHOOLS, table_path
 
 
@@ -78,7 +78,7 @@ def scan_places_export(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_freshness_export(spark: SparkSession, path: str) -> DataFrame:
     """The freshness export (a JSON array) as ``position, dt_status_solicitacao``."""
-    return read_json_array(spark, path, [REQUIRED[FRESHNESS][1]], what="freshness export")
+    return read_json_records(spark, path, [REQUIRED[FRESHNESS][1]], what="freshness export")
 
 
 def type_directory(raw: DataFrame) -> DataFrame:

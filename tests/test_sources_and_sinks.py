@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from snapweave.operators.reshape import MissingColumnError
 from snapweave.plans import ingest, publish
 from snapweave.plans.validation import InvalidSnapshotError
+from snapweave.sources import json_export, json_records
 from tests.tables import write_tables
 
 FAILS = (PySparkException, Py4JJavaError)
@@ -209,20 +210,25 @@ def _json_folder(scratch: str) -> str:
     return f"{scratch}/fresh"
 
 
-def test_json_documents_are_not_shuffled(spark, scratch, capsys):
-    ingest.scan_freshness_export(spark, _json_folder(scratch)).explain(mode="formatted")
+JSON_READERS = {"read_json_array": (json_export, "MAX_BROADCAST_FILES"), "read_json_records": (json_records, "MAX_BROADCAST_PARTS")}
+
+
+@pytest.mark.parametrize("reader", JSON_READERS)
+def test_json_documents_are_not_shuffled(spark, scratch, capsys, reader):
+    module, _ = JSON_READERS[reader]
+    getattr(module, reader)(spark, _json_folder(scratch), ["dt_status_solicitacao"]).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_json_offsets_join_without_broadcast_above_the_file_bound(spark, scratch, monkeypatch, capsys):
-    from snapweave.sources import json_export
-
-    monkeypatch.setattr(json_export, "MAX_BROADCAST_FILES", 1)
+@pytest.mark.parametrize("reader", JSON_READERS)
+def test_json_offsets_join_without_broadcast_above_the_file_bound(spark, scratch, monkeypatch, capsys, reader):
+    module, bound = JSON_READERS[reader]
+    monkeypatch.setattr(module, bound, 1)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = ingest.scan_freshness_export(spark, _json_folder(scratch))
+        df = getattr(module, reader)(spark, _json_folder(scratch), ["dt_status_solicitacao"])
         df.explain(mode="formatted")
         assert "BroadcastHashJoin" not in capsys.readouterr().out
         assert sorted(tuple(r) for r in df.collect()) == [(0, "a0"), (1, "b0"), (2, "b1")]
