@@ -31,6 +31,8 @@ SCALE = 20
 LOW = np.uint64(1 << 31)
 #: Tokens from which on a block is closed.
 BLOCK = 1 << 19
+#: Bytes of text that are tokenized at once, or one longer text.
+SLAB = 12 << 20
 BLOCKS = (
     "part int, block int, start long, tokens long, keys array<{key}>, lengths array<long>,"
     " crc32 long, stream binary, states binary, places array<long>"
@@ -103,11 +105,13 @@ def id_type(path: str, end_id: int) -> str:
 def _tokenized(batches: Iterator[pa.RecordBatch], path: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
     tokenizer = word_tokenizer(path)
     for batch in batches:
-        for part in slabs(batch.column(1)):
+        for part in slabs(batch.column(1), SLAB):
             rows = batch[part]
-            ids, starts = tokenizer.encode(rows.column(1).fill_null("").to_pylist())
-            own = [np.append(ids[a:b], end_id).astype(kind).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(own, pa.binary())], ["key", "ids"])
+            ids, starts = tokenizer.encode(rows.column(1))
+            data = np.insert(ids.astype(kind), starts[1:], end_id)
+            ends = (starts + np.arange(len(starts))) * data.itemsize
+            own = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([rows.column(0), own.cast(pa.binary())], ["key", "ids"])
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
