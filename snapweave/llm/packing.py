@@ -23,15 +23,21 @@ LENGTH = 1024
 #: Tokens that one index covers at most, or one longer document.
 SHARD = 1 << 21
 K1, B = 1.2, 0.75
+#: A term is common if at least one in so many rests has it.
+COMMON = 8
 
 
 def _documents_with(batches: Iterator[pa.RecordBatch], ids_as: str) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
+    total, last = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column(0):
-            own = np.unique(np.frombuffer(ids.as_buffer(), ids_as))
-            total = np.pad(total, (0, max(0, int(own[-1]) + 1 - len(total))))
-            total[own] += 1
+            own = np.frombuffer(ids.as_buffer(), ids_as)
+            if (most := int(own.max())) >= len(total):
+                total, last = (np.pad(x, (0, most + 1 - len(x))) for x in (total, last))
+            # An id's last place in the document counts, so each id counts once.
+            places = np.arange(len(own))
+            last[own] = places
+            total[own[last[own] == places]] += 1
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
 
@@ -50,28 +56,42 @@ class Index:
     """BM25 over the rests of one shard."""
 
     def __init__(self, rests: list[np.ndarray], weights: np.ndarray) -> None:
-        parts = [np.unique(x, return_counts=True) for x in rests]
-        terms = np.concatenate([t for t, _ in parts])
-        counts = np.concatenate([n for _, n in parts])
-        owners = np.repeat(np.arange(len(rests)), [len(t) for t, _ in parts])
-        lengths = np.array([len(x) for x in rests])
+        size, lengths = len(rests), np.array([len(x) for x in rests])
+        found = np.sort(np.concatenate(rests).astype(np.int64) * size + np.repeat(np.arange(size), lengths))
+        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+        counts = np.diff(first, append=len(found))
+        terms, owners = np.divmod(found[first], size)
         scale = K1 * (1 - B + B * lengths / lengths.mean())
-        order = np.argsort(terms, kind="stable")
-        self.owners = owners[order]
-        self.scores = (weights[terms] * counts * (K1 + 1) / (counts + scale[owners]))[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
-        self.size = len(rests)
+        scores = weights[terms] * counts * (K1 + 1) / (counts + scale[owners])
+        # Terms of many rests have a row with a score for every rest; the others have lists.
+        common = COMMON * np.bincount(terms, minlength=len(weights)) >= size
+        self.rows = np.where(common, np.cumsum(common) - 1, -1)
+        self.table, self.columns = np.zeros((np.count_nonzero(common), size)), np.arange(size)
+        often = common[terms]
+        self.table[self.rows[terms[often]], owners[often]] = scores[often]
+        self.owners, self.scores = owners[~often], scores[~often]
+        self.starts = np.searchsorted(terms[~often], np.arange(len(weights) + 1))
+        self.size = size
 
     def keep(self, free: np.ndarray) -> None:
         """Leave out the rests that aren't ``free`` any more; the others' scores stay the same."""
         left = free[self.owners]
         self.starts = np.concatenate([[0], np.cumsum(left)])[self.starts]
         self.owners, self.scores = self.owners[left], self.scores[left]
+        left = free[self.columns]
+        self.table, self.columns = self.table[:, left], self.columns[left]
 
     def closest(self, rest: np.ndarray) -> np.ndarray:
         """Numbers of the rests that share a term with ``rest``, best first."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in np.unique(rest)]
-        total = np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.scores[s] for s in spans]), self.size)
+        terms = np.sort(rest)
+        terms = terms[np.concatenate([[True], terms[1:] != terms[:-1]])]
+        rows = self.rows[terms]
+        rare = terms[rows < 0].astype(np.int64)
+        spans = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist(), strict=True) if a < b]
+        total = np.zeros(self.size)
+        if spans:
+            total = np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.scores[s] for s in spans]), self.size)
+        total[self.columns] += self.table[rows[rows >= 0]].sum(axis=0)
         found = np.flatnonzero(total)
         return found[np.argsort(-total[found], kind="stable")]
 
@@ -120,7 +140,11 @@ def pack(documents: list[np.ndarray], weights: np.ndarray, length: int = LENGTH)
 def _placed(batches: Iterator[pa.RecordBatch], weights: np.ndarray, ids_as: str) -> Iterator[pa.RecordBatch]:
     """Rows with their rarest term: documents that share it are packed in one shard."""
     for batch in batches:
-        rare = [int(own[np.argmax(weights[own])]) for own in (np.unique(np.frombuffer(x.as_buffer(), ids_as)) for x in batch.column(1))]
+        rare = []
+        for ids in batch.column(1):
+            own = np.frombuffer(ids.as_buffer(), ids_as)
+            weight = weights[own]
+            rare.append(int(own[weight == weight.max()].min()))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rare, pa.int64())], ["key", "ids", "rare"])
 
 
